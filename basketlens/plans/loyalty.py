@@ -46,8 +46,17 @@ def retailer_spend(trips: DataFrame) -> DataFrame:
     is the household's spend over all retailers that month, NULL when the
     household or month is unknown.
     """
-    spend = (trips.groupBy("hh_id", month_of("trip_date").alias("month"), "retailer")
-             .agg(F.sum("total_spent").alias("spend")))
+    return with_month_total(spend_by_retailer(trips))
+
+
+def spend_by_retailer(trips: DataFrame) -> DataFrame:
+    """``hh_id, month, retailer, spend``: summed trip spend per group of trip rows."""
+    return (trips.groupBy("hh_id", month_of("trip_date").alias("month"), "retailer")
+            .agg(F.sum("total_spent").alias("spend")))
+
+
+def with_month_total(spend: DataFrame) -> DataFrame:
+    """Add ``month_total``, the household's spend over all retailers that month."""
     known = F.col("hh_id").isNotNull() & F.col("month").isNotNull()
     total = F.when(known, F.sum("spend").over(_household_month())).cast(MONEY_SUM)
     return spend.select("hh_id", "month", "retailer", "spend", total.alias("month_total"))

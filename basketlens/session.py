@@ -15,7 +15,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time from real sizes; skew-join handling splits the partitions of very
-    popular products or households. Dates are interpreted in UTC.
+    popular products or households. Streaming state lives in RocksDB, which
+    keeps it on local disk instead of the executor heap. Dates are in UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -24,17 +24,13 @@ from pyspark.sql import types as T
 
 from basketlens.functions.parsing import null_markers_to_null, parse_field
 from basketlens.sources.schemas import CSV_ORDER, SCHEMAS
+from basketlens.sources.store import attempt_path, committed_children
 
 log = logging.getLogger(__name__)
 
 PANEL_TABLES = ("households", "products", "trips", "purchases")
 INDEX_COLUMN = "_index"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+LOAD_PREFIX = "load-"
 
 
 def raw_csv_schema(name: str) -> T.StructType:
@@ -77,24 +73,9 @@ def read_panel_csv(spark: SparkSession, path: str, name: str,
     return parse_csv_rows(read_csv_text(spark, path, name, multi_line), name)
 
 
-def _load_prefix(load_id: str) -> str:
-    return f"load-{load_id}-"
-
-
 def committed_loads(spark: SparkSession, table_path: str) -> dict[str, str]:
     """``load id -> folder`` of every committed load of the table at ``table_path``."""
-    jvm, base, fs = _fs(spark, table_path)
-    found: dict[str, str] = {}
-    if not fs.exists(base):
-        return found
-    for status in fs.listStatus(base):
-        child = status.getPath()
-        label = child.getName()
-        if status.isDirectory() and label.startswith("load-") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            load_id = label[len("load-"):].rsplit("-", 1)[0]
-            found.setdefault(load_id, child.toString())
-    return found
+    return committed_children(spark, table_path, LOAD_PREFIX)
 
 
 def read_loaded_table(spark: SparkSession, table_path: str, name: str) -> DataFrame:
@@ -130,7 +111,7 @@ def append_csv(spark: SparkSession, csv_path: str, name: str, table_path: str,
         return LoadResult(name, load_id, 0, True)
     rows = read_panel_csv(spark, csv_path, name, multi_line)
     seen = Observation(f"load_{name}")
-    target = f"{table_path.rstrip('/')}/{_load_prefix(load_id)}{uuid.uuid4().hex[:12]}"
+    target = attempt_path(table_path, LOAD_PREFIX, load_id)
     rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
     n = int(seen.get["n"])
     log.info("%s: appended %d rows in load %s", name, n, load_id)

@@ -89,3 +89,29 @@ def replace_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") ->
 def export_csv(df: DataFrame, root: str, name: str) -> str:
     """Hand a result over as CSV files with a header; returns the folder."""
     return write_version(df, root, name, fmt="csv", header="true", quote='"', escape='"')
+
+
+def committed_children(spark: SparkSession, path: str, prefix: str) -> dict[str, str]:
+    """``id -> folder`` of every committed sub-folder ``<prefix><id>-<attempt>``.
+
+    Writers name each attempt's folder with a fresh attempt suffix, so an
+    attempt that stopped before its commit mark is simply never listed here,
+    and a later attempt never has to delete it.
+    """
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    found: dict[str, str] = {}
+    if not fs.exists(p):
+        return found
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        label = child.getName()
+        if status.isDirectory() and label.startswith(prefix) and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(child, _DONE)):
+            found.setdefault(label[len(prefix):].rsplit("-", 1)[0], child.toString())
+    return found
+
+
+def attempt_path(path: str, prefix: str, key: str) -> str:
+    """A fresh folder for one attempt at writing part ``key`` under ``path``."""
+    return f"{path.rstrip('/')}/{prefix}{key}-{uuid.uuid4().hex[:12]}"
