@@ -18,7 +18,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,8 +98,8 @@ def append_csv(spark: SparkSession, csv_path: str, name: str, table_path: str,
                load_id: str | None = None, multi_line: bool = False) -> LoadResult:
     """Append the rows of a delivered CSV to the target table at ``table_path``.
 
-    The rows are counted while they are written (a Spark observation), so the
-    file is read only once. When ``load_id`` has already committed into the
+    The appended rows are counted from the written files' footers, so the CSV
+    is read only once. When ``load_id`` has already committed into the
     table, nothing is written and ``skipped`` is set. Each attempt writes a
     fresh folder, so a failed attempt never touches a committed load.
     """
@@ -109,11 +109,10 @@ def append_csv(spark: SparkSession, csv_path: str, name: str, table_path: str,
     if load_id in committed_loads(spark, table_path):
         log.info("%s: load %s already committed", name, load_id)
         return LoadResult(name, load_id, 0, True)
-    rows = read_panel_csv(spark, csv_path, name, multi_line)
-    seen = Observation(f"load_{name}")
     target = attempt_path(table_path, LOAD_PREFIX, load_id)
-    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
-    n = int(seen.get["n"])
+    read_panel_csv(spark, csv_path, name, multi_line).write.mode("errorifexists").parquet(target)
+    # a count over a bare Parquet scan is answered from the file footers
+    n = spark.read.parquet(target).count()
     log.info("%s: appended %d rows in load %s", name, n, load_id)
     return LoadResult(name, load_id, n, False)
 
