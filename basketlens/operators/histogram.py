@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def shared_bin_histogram(values: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:
     """Count ``value`` per ``group`` in ``bins`` equal-width bins over the global range.
 
-    The range is the minimum and maximum over all groups, read as two scalar
-    subqueries. Bin ``b`` (1-based) holds values from ``low + (b-1) * width``
+    The range is the minimum and maximum over all groups, read as one scalar
+    subquery. Bin ``b`` (1-based) holds values from ``low + (b-1) * width``
     up to the next bound; a value on a bound goes to the upper bin and the
     maximum to the last bin. Bin numbers are settled with exact decimal
     comparisons when ``value`` is a decimal, so a value on a bound is never
@@ -18,9 +18,8 @@ def shared_bin_histogram(values: DataFrame, group: str, value: str, bins: int =
     bin_high, n, density`` with density = n / the group's value count.
     """
     present = values.select(group, value).where(F.col(value).isNotNull())
-    bounds = present.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = present.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     span = hi - lo
     offset = (F.col(value) - lo) * F.lit(bins)
     # first guess in floating point, then corrected with exact comparisons:

@@ -219,9 +219,13 @@ def grocery_spend_overall_job(spark: SparkSession, folder: str) -> DataFrame:
         *_tables(spark, folder, "households", "trips", "purchases", "products")))
 
 
-def grocery_spend_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
-    return grocery_spend_distribution(
-        *_tables(spark, folder, "households", "trips", "purchases", "products"))
+def grocery_spend_distribution_job(spark: SparkSession, folder: str,
+                                   out: str | None = None) -> DataFrame:
+    """Store household-month grocery spend once; the range and the counts read it."""
+    spend = replace_table(household_grocery_spend(
+        *_tables(spark, folder, "households", "trips", "purchases", "products")),
+        out or output_root(spark), "household_grocery_spend")
+    return shared_bin_histogram(spend, "income_group", "spend")
 
 
 def approx_household_spend_quartiles_job(spark: SparkSession, folder: str) -> DataFrame:
