@@ -1,38 +1,120 @@
 """Merge late and repeated trip deliveries into a one-row-per-trip table.
 
-The target is a versioned table (see ``basketlens.sources.store``): each merge
-reads the newest committed version, replaces the rows whose trip id the batch
-carries, inserts the new ids and commits the result as the next version. A
-merge that stops half way leaves the previous version current, and merging
-the same batch again produces the same rows.
-
-The merge is one anti-join of the table against the batch's keys plus a union.
-Adaptive execution broadcasts the batch's keys when the batch is small, so the
-table itself is scanned once and never shuffled; a batch as large as the table
-falls back to a shuffle join on trip id.
+The target is a Parquet table partitioned by the month of ``trip_date``
+(``trip_month``, ``yyyy-MM``; trips without a date share the NULL partition).
+Late trips arrive weeks after their date, so a batch touches a few recent
+months, and a merge rewrites only those partitions:
+
+1. the batch, cut to one row per trip id, is staged once;
+2. the months it touches are listed from the staged batch (one row per
+   month), together with any other month that still holds one of its trip ids
+   (a corrected trip whose date moved); finding those reads only the
+   ``trip_id`` column of the other partitions;
+3. the touched partitions' rows whose id is not in the batch, plus the batch,
+   are staged and written back with dynamic partition overwrite, which
+   replaces exactly those partitions when the job commits. Only when a merge
+   would leave a touched partition empty (all its trips moved to other
+   months) is the whole table rewritten from a staged copy.
+
+A merge that fails before its commit leaves the table as it was; merging the
+same batch again yields the same rows, so a failed or repeated merge is
+repaired by running it again. Staged data lives under the table's root; each
+merge writes its own staging folders and removes them when it ends.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from basketlens.operators.merge import merge_by_key
 from basketlens.plans.quality import TRIP_COLUMNS
 from basketlens.sources.schemas import TRIPS
-from basketlens.sources.store import read_latest, write_version
 
 TRIP_KEY = ["trip_id"]
+PARTITION = "trip_month"
+STORED = T.StructType(TRIPS.fields + [T.StructField(PARTITION, T.StringType())])
+
+
+def _table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _stage(df: DataFrame, root: str, label: str, made: list[str]) -> DataFrame:
+    path = f"{root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex}"
+    made.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    """Delete the staging folders this merge wrote."""
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _write_partitions(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
+
+
+def _in_months(months: set) -> F.Column:
+    """True for rows of the given partitions; ``None`` stands for the NULL month."""
+    named = sorted(m for m in months if m is not None)
+    test = F.col(PARTITION).isin(*named) if named else F.lit(False)
+    if None in months:
+        test = test | F.col(PARTITION).isNull()
+    return F.coalesce(test, F.lit(False))
 
 
-def upsert_trips(spark: SparkSession, batch: DataFrame, root: str,
-                 name: str = "trips") -> str:
-    """Merge ``batch`` into table ``name`` under ``root``; returns the new version's folder."""
-    current = read_latest(spark, root, name, schema=TRIPS)
-    merged = merge_by_key(current, batch.select(*TRIP_COLUMNS), TRIP_KEY)
-    return write_version(merged, root, name)
+def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "trips") -> str:
+    """Merge ``batch`` into table ``name`` under ``root``; returns the table's folder."""
+    path = _table_path(root, name)
+    made: list[str] = []
+    try:
+        incoming = _stage(batch.select(*TRIP_COLUMNS).dropDuplicates(TRIP_KEY)
+                          .withColumn(PARTITION, F.date_format("trip_date", "yyyy-MM")),
+                          root, f"{name}-batch", made)
+        if not _exists(spark, path):
+            _write_partitions(incoming, path)
+            return path
+        table = spark.read.schema(STORED).parquet(path)
+        # one row per month: bounded by the calendar, not by the data
+        months = {r[0] for r in incoming.select(PARTITION).distinct().collect()}
+        moved = (table.where(~_in_months(months)).select("trip_id", PARTITION)
+                 .join(incoming.select("trip_id"), "trip_id", "left_semi")
+                 .select(PARTITION).distinct().collect())
+        touched_months = months | {r[0] for r in moved}
+        touched = _in_months(touched_months)
+        kept = table.where(touched).join(incoming.select(*TRIP_KEY), TRIP_KEY, "left_anti")
+        merged = _stage(kept.unionByName(incoming), root, f"{name}-merged", made)
+        filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+        if touched_months <= filled:
+            _write_partitions(merged, path)
+        else:
+            # a partition would end up empty, which a dynamic overwrite leaves as it
+            # is: rewrite the whole table once from a staged copy instead
+            whole = _stage(table.where(~touched).unionByName(merged), root, f"{name}-whole",
+                           made)
+            whole.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        return path
+    finally:
+        _remove(spark, made)
 
 
 def read_trips_table(spark: SparkSession, root: str, name: str = "trips") -> DataFrame:
-    """The current version of the merged trips table (empty before the first merge)."""
-    current = read_latest(spark, root, name, schema=TRIPS)
-    return current if current is not None else spark.createDataFrame([], TRIPS)
+    """The merged trips table (empty before the first merge)."""
+    path = _table_path(root, name)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], TRIPS)
+    return spark.read.schema(STORED).parquet(path).select(*TRIP_COLUMNS)

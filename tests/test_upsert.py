@@ -46,3 +46,13 @@ def test_batch_row_replaces_stored_row(spark, scratch):
 
 def test_empty_table_before_first_merge(spark, scratch):
     assert read_trips_table(spark, scratch).count() == 0
+
+
+def test_corrected_trip_moving_month_leaves_one_row(spark, scratch):
+    upsert_trips(spark, spark.createDataFrame(BATCH_1 + BATCH_2, TRIPS), scratch)
+    moved = [(1, 10, D(2004, 3, 1), 7, 1, "100", M("1.00")),
+             (3, 11, D(2004, 5, 5), None, 0, None, None)]
+    upsert_trips(spark, spark.createDataFrame(moved, TRIPS), scratch)
+    rows = _bag(read_trips_table(spark, scratch))
+    assert [r[0] for r in rows] == [1, 2, 3]
+    assert rows[0][2] == D(2004, 3, 1) and rows[2][2] == D(2004, 5, 5)
