@@ -6,10 +6,9 @@ Late trips arrive weeks after their date, so a batch touches a few recent
 months, and a merge rewrites only those partitions:
 
 1. the batch, cut to one row per trip id, is staged once;
-2. the months it touches are listed from the staged batch (one row per
-   month), together with any other month that still holds one of its trip ids
-   (a corrected trip whose date moved); finding those reads only the
-   ``trip_id`` column of the other partitions;
+2. one query lists the months the batch touches together with any other
+   month that still holds one of its trip ids (a corrected trip whose date
+   moved); it reads only the ``trip_id`` column of the table;
 3. the touched partitions' rows whose id is not in the batch, plus the batch,
    are staged and written back with dynamic partition overwrite, which
    replaces exactly those partitions when the job commits. Only when a merge
@@ -89,21 +88,27 @@ def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "
             _write_partitions(incoming, path)
             return path
         table = spark.read.schema(STORED).parquet(path)
-        # one row per month: bounded by the calendar, not by the data
-        months = {r[0] for r in incoming.select(PARTITION).distinct().collect()}
-        moved = (table.where(~_in_months(months)).select("trip_id", PARTITION)
-                 .join(incoming.select("trip_id"), "trip_id", "left_semi")
-                 .select(PARTITION).distinct().collect())
-        touched_months = months | {r[0] for r in moved}
-        touched = _in_months(touched_months)
+        # the batch's months and the months its trips move out of, one row per
+        # month: bounded by the calendar, not by the data
+        arriving = incoming.select(F.col(PARTITION).alias("month"), F.lit(False).alias("moved"))
+        leaving = (table.select("trip_id", F.col(PARTITION).alias("month"))
+                   .join(incoming.select("trip_id", F.col(PARTITION).alias("new_month")),
+                         "trip_id")
+                   .where(~F.col("month").eqNullSafe(F.col("new_month")))
+                   .select("month", F.lit(True).alias("moved")))
+        found = arriving.unionByName(leaving).distinct().collect()
+        months = {r.month for r in found if not r.moved}
+        moved_out = {r.month for r in found if r.moved} - months
+        touched = _in_months(months | moved_out)
         kept = table.where(touched).join(incoming.select(*TRIP_KEY), TRIP_KEY, "left_anti")
         merged = _stage(kept.unionByName(incoming), root, f"{name}-merged", made)
-        filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
-        if touched_months <= filled:
+        emptied = moved_out - {r[0] for r in merged.select(PARTITION).distinct().collect()} \
+            if moved_out else set()
+        if not emptied:
             _write_partitions(merged, path)
         else:
-            # a partition would end up empty, which a dynamic overwrite leaves as it
-            # is: rewrite the whole table once from a staged copy instead
+            # a dynamic overwrite leaves a partition without new rows as it is:
+            # rewrite the whole table once from a staged copy instead
             whole = _stage(table.where(~touched).unionByName(merged), root, f"{name}-whole",
                            made)
             whole.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
