@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.plans.loyalty import MONEY_SUM
 from basketlens.streaming.sinks import ChangeLog, current_values
-from basketlens.streaming.trips import start_query
+from basketlens.streaming.trips import COMPACT_EVERY, start_query
 
 SALES_KEYS = ["prod_id"]
 
@@ -28,11 +28,11 @@ def product_sales(purchases: DataFrame) -> DataFrame:
 
 
 def start_product_sales(purchases: DataFrame, changes: str, checkpoint: str,
-                        available_now: bool = False, interval: str = "1 minute"
-                        ) -> StreamingQuery:
+                        available_now: bool = False, interval: str = "1 minute",
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep running units, lines and spend per product."""
     writer = product_sales(purchases).writeStream.outputMode("update") \
-        .foreachBatch(ChangeLog(changes))
+        .foreachBatch(ChangeLog(changes, SALES_KEYS, compact_every))
     return start_query(writer, checkpoint, available_now, interval)
 
 

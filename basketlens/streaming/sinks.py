@@ -6,7 +6,8 @@ batch id, in a folder of its own. A batch that Spark replays after a failure
 finds its folder committed and writes nothing, and readers take the newest
 value of each key, so the table never counts a batch twice. Writing only the
 changed keys keeps each micro-batch's write proportional to its input, not to
-the size of the result.
+the size of the result; periodic snapshots keep reads proportional to the
+number of keys.
 """
 
 from __future__ import annotations
@@ -18,27 +19,50 @@ from basketlens.operators.merge import latest_per_key
 from basketlens.sources.store import attempt_path, committed_children
 
 BATCH_PREFIX = "batch-"
+SNAPSHOT_PREFIX = "snapshot-"
 VERSION = "_batch"
 
 
 class ChangeLog:
-    """``foreachBatch`` function appending each micro-batch's changed rows to ``path``."""
+    """``foreachBatch`` function appending each micro-batch's changed rows to ``path``.
 
-    def __init__(self, path: str):
+    With ``keys`` and ``compact_every`` set, every ``compact_every``-th batch
+    also folds the log into a snapshot (see ``compact_change_log``), so reads
+    stay proportional to the number of keys rather than to the stream's age.
+    """
+
+    def __init__(self, path: str, keys: list[str] | None = None, compact_every: int = 0):
         self.path = path.rstrip("/")
+        self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
+        key = _batch_key(batch_id)
         spark = changed.sparkSession
-        if key in committed_children(spark, self.path, BATCH_PREFIX):
-            return
-        (changed.withColumn(VERSION, F.lit(batch_id).cast("long"))
-         .write.mode("errorifexists").parquet(attempt_path(self.path, BATCH_PREFIX, key)))
+        if key not in committed_children(spark, self.path, BATCH_PREFIX):
+            (changed.withColumn(VERSION, F.lit(batch_id).cast("long"))
+             .write.mode("errorifexists").parquet(attempt_path(self.path, BATCH_PREFIX, key)))
+        if self.keys and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact_change_log(spark, self.path, self.keys)
+
+
+def _batch_key(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _live_folders(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """The newest committed snapshot and the committed batches after it."""
+    snapshots = committed_children(spark, path, SNAPSHOT_PREFIX)
+    newest = max(snapshots) if snapshots else None
+    batches = committed_children(spark, path, BATCH_PREFIX)
+    after = [batches[k] for k in sorted(batches) if newest is None or k > newest]
+    return (snapshots[newest] if newest else None), after
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """All committed rows of a change log, or None before the first batch."""
-    folders = sorted(committed_children(spark, path, BATCH_PREFIX).values())
+    """The committed rows still needed: the newest snapshot and later batches."""
+    snapshot, batches = _live_folders(spark, path)
+    folders = ([snapshot] if snapshot else []) + batches
     return spark.read.parquet(*folders) if folders else None
 
 
@@ -46,3 +70,22 @@ def current_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     """The newest row of each key in a change log."""
     changes = read_change_log(spark, path)
     return None if changes is None else latest_per_key(changes, keys, VERSION)
+
+
+def compact_change_log(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Write the current value of every key as a snapshot named after the last batch.
+
+    Readers then start from the snapshot and skip the batches it covers. The
+    snapshot is an ordinary committed write, so a compaction that stops half
+    way is ignored and the log reads as before. Covered batch folders are left
+    in place for the operator's retention policy.
+    """
+    snapshot, batches = _live_folders(spark, path)
+    if not batches:
+        return
+    last = max(committed_children(spark, path, BATCH_PREFIX))
+    if last in committed_children(spark, path, SNAPSHOT_PREFIX):
+        return
+    current = current_values(spark, path, keys)
+    (current.withColumn(VERSION, F.lit(int(last)).cast("long"))
+     .write.mode("errorifexists").parquet(attempt_path(path, SNAPSHOT_PREFIX, last)))

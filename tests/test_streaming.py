@@ -18,6 +18,7 @@ from basketlens.plans.quality import dedupe_trips
 from basketlens.sources.schemas import PURCHASES, TRIPS
 from basketlens.streaming import purchases as purchase_streams
 from basketlens.streaming import trips as trip_streams
+from basketlens.streaming.sinks import ChangeLog, compact_change_log, current_values
 from basketlens.streaming.sources import table_stream
 
 D = dt.date
@@ -121,3 +122,24 @@ def test_restart_without_new_files_changes_nothing(spark, scratch):
         os.path.join(scratch, "checkpoint"), available_now=True)
     query.awaitTermination()
     assert _bag(trip_streams.read_ingested_trips(spark, out)) == before
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    def start(stream, out, checkpoint, available_now):
+        return trip_streams.start_retailer_spend(stream, out, checkpoint,
+                                                 available_now=available_now, compact_every=2)
+    out, all_rows = _run_twice(spark, scratch, "trips", TRIPS, FIRST, SECOND, start)
+    assert any(name.startswith("snapshot-") for name in os.listdir(out))
+    got = trip_streams.read_retailer_spend(spark, out)
+    assert _bag(got) == _bag(retailer_spend(dedupe_trips(all_rows)))
+
+
+def test_change_log_snapshot_then_later_batches(spark, scratch):
+    log = ChangeLog(os.path.join(scratch, "log"))
+    schema = "k bigint, v bigint"
+    log(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log(spark.createDataFrame([(1, 11)], schema), 1)
+    compact_change_log(spark, log.path, ["k"])
+    log(spark.createDataFrame([(2, 22), (3, 30)], schema), 2)
+    log(spark.createDataFrame([(2, 99)], schema), 1)  # a replayed batch writes nothing
+    assert _bag(current_values(spark, log.path, ["k"])) == [(1, 11), (2, 22), (3, 30)]
