@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 def shared_bin_histogram(values: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:
     """Count ``value`` per ``group`` in ``bins`` equal-width bins over the global range.
 
-    The range is the minimum and maximum over all groups, read as one scalar
-    subquery. Bin ``b`` (1-based) holds values from ``low + (b-1) * width``
-    up to the next bound; a value on a bound goes to the upper bin and the
+    The range is the minimum and maximum over all groups, fetched once as two
+    values before the counting pass. Bin ``b`` (1-based) holds values from
+    ``low + (b-1) * width`` up to the next bound; a value on a bound goes to the upper bin and the
     maximum to the last bin. Bin numbers are settled with exact decimal
     comparisons when ``value`` is a decimal, so a value on a bound is never
     moved by rounding. Only non-empty bins are returned: ``group, bin, bin_low,
     bin_high, n, density`` with density = n / the group's value count.
     """
     present = values.select(group, value).where(F.col(value).isNotNull())
-    bounds = present.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    span = hi - lo
+    # the two bin edges are fetched once; binning then compares against exact literals
+    low, high = present.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return values.sparkSession.createDataFrame(
+            [], f"{group} {values.schema[group].dataType.simpleString()}, bin int, "
+                "bin_low double, bin_high double, n bigint, density double")
+    lo = F.lit(low)
+    span = F.lit(high - low)
     offset = (F.col(value) - lo) * F.lit(bins)
     # first guess in floating point, then corrected with exact comparisons:
     # value is at or above bound k exactly when offset >= k * span
@@ -28,7 +33,7 @@ def shared_bin_histogram(values: DataFrame, group: str, value: str, bins: int =
     below = offset < guess * span
     above = offset >= (guess + 1) * span
     k = F.when(below, guess - 1).when(above, guess + 1).otherwise(guess)
-    bin_no = F.when(span == 0, F.lit(1)).otherwise(F.least(k + 1, F.lit(bins))).cast("int")
+    bin_no = (F.lit(1) if high == low else F.least(k + 1, F.lit(bins))).cast("int")
     counts = present.groupBy(group, bin_no.alias("bin")).agg(F.count("*").alias("n"))
     width = span.cast("double") / bins
     per_group = Window.partitionBy(group)
