@@ -186,13 +186,15 @@ def monthly_shoppers(trips: DataFrame, periods: int = PERIODS) -> DataFrame:
             .where(F.col("n_months") == periods))
 
 
-def loyalty_rate(trips: DataFrame, share=SHARE, periods: int = PERIODS) -> DataFrame:
+def loyalty_rate(trips: DataFrame, share=SHARE, periods: int = PERIODS,
+                 spend: DataFrame | None = None) -> DataFrame:
     """Percentage of every-month shoppers in each loyalist group.
 
     Rows ``single`` (single-retailer loyalists) and ``top2`` (the whole cohort).
+    Pass a stored ``retailer_spend`` to count from it instead of recomputing.
     """
     monthly = monthly_shoppers(trips, periods).select("hh_id")
-    rs = retailer_spend(trips)
+    rs = retailer_spend(trips) if spend is None else spend
     groups = {
         "single": single_retailer_loyalists(trips, share, periods, rs).select("hh_id").distinct(),
         "top2": loyalist_cohort(trips, share, periods, rs),
@@ -306,8 +308,11 @@ def monthly_shoppers_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_shoppers(_trips(spark, folder))
 
 
-def loyalty_rate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return loyalty_rate(_trips(spark, folder))
+def loyalty_rate_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store retailer spend once; both loyalist groups are found from it."""
+    trips = _trips(spark, folder)
+    rs = replace_table(retailer_spend(trips), out or output_root(spark), "retailer_spend")
+    return loyalty_rate(trips, spend=rs)
 
 
 def average_share_loyalists_job(spark: SparkSession, folder: str) -> DataFrame:
