@@ -137,3 +137,9 @@ def lapse_prediction_job(spark: SparkSession, folder: str, out: str | None = Non
     features = replace_table(early_features(trips, read_table(spark, folder, "households")),
                              out or output_root(spark), "lapse_features")
     return predict_lapses(features, lapse_labels(trips))
+
+
+def lapse_model_quality_job(spark: SparkSession, folder: str, out: str | None = None
+                            ) -> DataFrame:
+    """Held-out quality of the lapse model fitted on this panel."""
+    return lapse_model_quality(lapse_prediction_job(spark, folder, out))

@@ -143,3 +143,8 @@ def household_segments_job(spark: SparkSession, folder: str, out: str | None = N
                                   read_table(spark, folder, "products"))
     stored = replace_table(profiles, out or output_root(spark), "household_profiles")
     return segment_households(stored)
+
+
+def segment_summary_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Size and mean profile of each household segment."""
+    return segment_summary(household_segments_job(spark, folder, out))
