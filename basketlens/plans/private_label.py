@@ -1,11 +1,16 @@
 """Private label and income: store-brand share and spending by income group.
 
 Purchase lines are the largest table and a handful of products carry a large
-part of them. Lines are therefore matched to trips first (trip ids are
-near-unique, so that join is even) and summed per (cell, product) inside each
-map task before anything meets the product table. By the time lines are
-joined to products, each product, however popular, arrives as a few rows per
-cell.
+part of them. Lines are therefore matched to trips first and summed per
+(cell, product) inside each map task before anything meets the product table.
+By the time lines are joined to products, each product, however popular,
+arrives as a few rows per cell.
+
+Every copy of a trip and of a household record counts, as if the raw rows were
+joined. Copies are collapsed first into one row per id that carries how many
+copies there were, and sums are multiplied by that count, so a trip delivered
+many times never repeats its lines once per copy: a join's output is at most
+the size of its larger input.
 """
 
 from __future__ import annotations
@@ -54,9 +59,10 @@ def _private_label_ids(products: DataFrame, brand: str) -> DataFrame:
 def _monthly_share(trips: DataFrame, purchases: DataFrame, products: DataFrame, brand: str,
                    measure: str) -> DataFrame:
     """Private-label ``measure`` over all ``measure`` per month of the trip."""
-    visits = trips.select("trip_id", month_of("trip_date").alias("month"))
+    visits = trip_copies(trips).select("trip_id", "month", "copies")
     per_product = (purchases.select("trip_id", "prod_id", measure).join(visits, "trip_id")
-                   .groupBy("month", "prod_id").agg(F.sum(measure).alias("amount")))
+                   .groupBy("month", "prod_id")
+                   .agg(F.sum(F.col(measure) * F.col("copies")).alias("amount")))
     labelled = per_product.join(_private_label_ids(products, brand), "prod_id", "left")
     per_month = labelled.groupBy("month").agg(
         F.sum(F.when(F.col("private_label"), F.col("amount"))).alias("pl"),
@@ -76,25 +82,48 @@ def private_label_spend_share(trips: DataFrame, purchases: DataFrame, products:
     return _monthly_share(trips, purchases, products, brand, "price_paid")
 
 
+def trip_copies(trips: DataFrame) -> DataFrame:
+    """``trip_id, hh_id, month, copies``: one row per trip id and its number of rows.
+
+    Rows with equal trip ids are copies, so any row gives the household and
+    date. The count is taken inside each map task before the shuffle, so a trip
+    delivered millions of times reaches its reducer as one row per task.
+    """
+    return trips.groupBy("trip_id").agg(
+        F.first("hh_id").alias("hh_id"), F.first(month_of("trip_date")).alias("month"),
+        F.count(F.lit(1)).alias("copies"))
+
+
+def _household_records(households: DataFrame, cuts) -> DataFrame:
+    """``hh_id, income_group, records``: one row per household id and its number of rows."""
+    return households.groupBy("hh_id").agg(
+        F.first(income_group("hh_income", cuts)).alias("income_group"),
+        F.count(F.lit(1)).alias("records"))
+
+
 def _trip_income(trips: DataFrame, households: DataFrame, cuts) -> DataFrame:
-    """``trip_id, hh_id, month, income_group`` for trips of recorded households;
-    a repeated household record repeats its trips."""
-    groups = households.select("hh_id", income_group("hh_income", cuts).alias("income_group"))
-    return (trips.select("trip_id", "hh_id", month_of("trip_date").alias("month"))
-            .join(groups, "hh_id"))
+    """``trip_id, hh_id, month, income_group, weight`` for trips of recorded
+    households, one row per trip id. ``weight`` is how many rows the raw join of
+    trips with households gives for the trip: its copies times its household's
+    records."""
+    return (trip_copies(trips).join(_household_records(households, cuts), "hh_id")
+            .select("trip_id", "hh_id", "month", "income_group",
+                    (F.col("copies") * F.col("records")).alias("weight")))
 
 
 def income_monthly_spend(households: DataFrame, trips: DataFrame, cuts=INCOME_CUTS) -> DataFrame:
     """``income_group, month, total_spent``: trip totals per income group and month.
 
-    Trips are summed per household-month first, so the join with households
-    sees at most thirteen rows per household.
+    Trips are summed per household-month first and household records are
+    counted per id, so the join meets at most thirteen rows per household on
+    one side and one on the other; a repeated record multiplies the sum.
     """
     per_household = (trips.groupBy("hh_id", month_of("trip_date").alias("month"))
                      .agg(F.sum("total_spent").alias("spent")))
-    groups = households.select("hh_id", income_group("hh_income", cuts).alias("income_group"))
-    return (per_household.join(groups, "hh_id").groupBy("income_group", "month")
-            .agg(F.sum("spent").cast("decimal(22,2)").alias("total_spent")))
+    return (per_household.join(_household_records(households, cuts), "hh_id")
+            .groupBy("income_group", "month")
+            .agg(F.sum(F.col("spent") * F.col("records")).cast("decimal(22,2)")
+                 .alias("total_spent")))
 
 
 def private_label_share_by_income(households: DataFrame, trips: DataFrame, purchases: DataFrame,
@@ -109,7 +138,7 @@ def private_label_share_by_income(households: DataFrame, trips: DataFrame, purch
     visits = _trip_income(trips, households, cuts)
     per_product = (purchases.select("trip_id", "prod_id", "price_paid").join(visits, "trip_id")
                    .groupBy("income_group", "month", "prod_id")
-                   .agg(F.sum("price_paid").alias("spend")))
+                   .agg(F.sum(F.col("price_paid") * F.col("weight")).alias("spend")))
     numerator = (per_product.join(_private_label_ids(products, brand).select("prod_id"), "prod_id")
                  .groupBy("income_group", "month").agg(F.sum("spend").alias("pl")))
     denominator = income_monthly_spend(households, trips, cuts)
@@ -127,7 +156,7 @@ def household_grocery_spend(households: DataFrame, trips: DataFrame, purchases:
     grocery = products.where(F.col("department").ilike(pattern)).select("prod_id")
     per_product = (purchases.select("trip_id", "prod_id", "price_paid").join(visits, "trip_id")
                    .groupBy("hh_id", "month", "income_group", "prod_id")
-                   .agg(F.sum("price_paid").alias("spend")))
+                   .agg(F.sum(F.col("price_paid") * F.col("weight")).alias("spend")))
     return (per_product.join(grocery, "prod_id")
             .groupBy("hh_id", "month", "income_group").agg(F.sum("spend").alias("spend")))
 

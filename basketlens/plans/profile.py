@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import month_of
 from basketlens.operators.combine import one_row
+from basketlens.operators.dedupe import one_per_key
 from basketlens.sources.tables import read_table
 
 UNKNOWN_STORE = 0
-# Relative standard deviation asked of the distinct-count sketches; it keeps
-# estimates well inside a 5% error.
-SKETCH_RSD = 0.01
+# Log2 of the nominal entries of the distinct-count (theta) sketches. A sketch
+# counts exactly up to 16384 distinct values, so small groups are never off by
+# a hash collision; above that its relative standard error is about
+# 1 / sqrt(16384) = 0.8%, which keeps estimates well inside a 5% error. A
+# sketch holds at most a few hundred KB, whatever the size of its group.
+SKETCH_LG_ENTRIES = 14
+
+
+def _distinct_estimate(column: str, lg_entries: int) -> F.Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).cast("double")
 
 
 def trip_count(trips: DataFrame) -> DataFrame:
@@ -89,32 +97,35 @@ def dataset_profile(trips: DataFrame, households: DataFrame, products: DataFrame
                       "n_promo_trips")
 
 
-def approx_households_per_retailer(trips: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_households_per_retailer(trips: DataFrame,
+                                   lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """``retailer, n_households_est``: sketch estimate of distinct households."""
     return (trips.where(F.col("retailer").isNotNull()).groupBy("retailer")
-            .agg(F.approx_count_distinct("hh_id", rsd).cast("double").alias("n_households_est")))
+            .agg(_distinct_estimate("hh_id", lg_entries).alias("n_households_est")))
 
 
-def approx_stores_per_retailer(trips: DataFrame, rsd: float = SKETCH_RSD,
+def approx_stores_per_retailer(trips: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES,
                                unknown_store: int = UNKNOWN_STORE) -> DataFrame:
     """``retailer, n_stores_est``: sketch estimate of distinct known stores."""
     known = trips.where(F.col("retailer").isNotNull() & F.col("store_code").isNotNull()
                         & (F.col("store_code") != unknown_store))
     return known.groupBy("retailer").agg(
-        F.approx_count_distinct("store_code", rsd).cast("double").alias("n_stores_est"))
+        _distinct_estimate("store_code", lg_entries).alias("n_stores_est"))
 
 
 def approx_products_per_month(trips: DataFrame, purchases: DataFrame,
-                              rsd: float = SKETCH_RSD) -> DataFrame:
+                              lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """``month, n_products_est``: sketch estimate of distinct products bought.
 
     Sketches merge, so each map task sends one small sketch per month instead
-    of its product ids.
+    of its product ids. Copies of a trip add no products, so trips are cut to
+    one row per id before lines meet them.
     """
-    visits = trips.select("trip_id", month_of("trip_date").alias("month"))
+    visits = one_per_key(trips.select("trip_id", month_of("trip_date").alias("month")),
+                         ["trip_id"])
     lines = purchases.select("trip_id", "prod_id").join(visits, "trip_id")
     return lines.groupBy("month").agg(
-        F.approx_count_distinct("prod_id", rsd).cast("double").alias("n_products_est"))
+        _distinct_estimate("prod_id", lg_entries).alias("n_products_est"))
 
 
 # ---- jobs over a panel folder -------------------------------------------------
