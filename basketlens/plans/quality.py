@@ -72,15 +72,20 @@ def trip_quality_report(trips: DataFrame, households: DataFrame,
                .select(F.lit("repeated_trip").alias("issue"), "n_rows"))
     unknown = (trips.where(F.col("hh_id").isNotNull()).groupBy("hh_id")
                .agg(F.count("*").alias("n"))
-               .join(households.select("hh_id"), "hh_id", "left_anti")
+               .join(households.select("hh_id").distinct(), "hh_id", "left_anti")
                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
                .select(F.lit("unknown_household").alias("issue"), "n_rows"))
     return stacked.unionByName(repeats).unionByName(unknown)
 
 
 def orphan_purchase_lines(purchases: DataFrame, trips: DataFrame) -> DataFrame:
-    """Purchase lines whose trip id is missing from trips, unchanged."""
-    return purchases.join(trips.select("trip_id"), "trip_id", "left_anti")
+    """Purchase lines whose trip id is missing from trips, unchanged.
+
+    Trip ids are made distinct first, which collapses copies of a trip inside
+    each map task, so a trip delivered many times is shuffled as one row per
+    task.
+    """
+    return purchases.join(trips.select("trip_id").distinct(), "trip_id", "left_anti")
 
 
 def unknown_product_lines(purchases: DataFrame, products: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def households_without_record(trips: DataFrame, households: DataFrame) -> DataFr
     per_household = (trips.where(F.col("hh_id").isNotNull()).groupBy("hh_id")
                      .agg(F.count("*").alias("n_trips"), F.min("trip_date").alias("first_date"),
                           F.max("trip_date").alias("last_date")))
-    return per_household.join(households.select("hh_id"), "hh_id", "left_anti")
+    return per_household.join(households.select("hh_id").distinct(), "hh_id", "left_anti")
 
 
 # ---- jobs over a panel folder -------------------------------------------------
