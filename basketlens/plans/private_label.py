@@ -133,14 +133,18 @@ def private_label_share_by_income(households: DataFrame, trips: DataFrame, purch
 
     The denominator includes trips without lines. Both sides are aggregated to
     (income_group, month) before they meet, so trip totals are never repeated
-    once per line.
+    once per line. Lines are cut to private-label products first (a small set
+    of ids, which adaptive execution broadcasts when its measured size allows),
+    so only those lines are shuffled, summed per trip.
     """
     visits = _trip_income(trips, households, cuts)
-    per_product = (purchases.select("trip_id", "prod_id", "price_paid").join(visits, "trip_id")
-                   .groupBy("income_group", "month", "prod_id")
-                   .agg(F.sum(F.col("price_paid") * F.col("weight")).alias("spend")))
-    numerator = (per_product.join(_private_label_ids(products, brand).select("prod_id"), "prod_id")
-                 .groupBy("income_group", "month").agg(F.sum("spend").alias("pl")))
+    per_trip = (purchases.select("trip_id", "prod_id", "price_paid")
+                .join(_private_label_ids(products, brand).select("prod_id"), "prod_id",
+                      "left_semi")
+                .groupBy("trip_id").agg(F.sum("price_paid").alias("spend")))
+    numerator = (per_trip.join(visits, "trip_id")
+                 .groupBy("income_group", "month")
+                 .agg(F.sum(F.col("spend") * F.col("weight")).alias("pl")))
     denominator = income_monthly_spend(households, trips, cuts)
     return (numerator.join(denominator, ["income_group", "month"], "left")
             .where(F.col("income_group").isNotNull() & F.col("month").isNotNull()
@@ -151,14 +155,21 @@ def private_label_share_by_income(households: DataFrame, trips: DataFrame, purch
 def household_grocery_spend(households: DataFrame, trips: DataFrame, purchases: DataFrame,
                             products: DataFrame, pattern: str = GROCERY_PATTERN,
                             cuts=INCOME_CUTS) -> DataFrame:
-    """``hh_id, month, income_group, spend``: grocery line spend per household-month."""
+    """``hh_id, month, income_group, spend``: grocery line spend per household-month.
+
+    Lines are cut to grocery products first (a semi join on the product id, so
+    a popular product's lines are split over several tasks by skew handling),
+    then summed per trip inside each map task, and only those per-trip sums
+    meet the trips. A line of no grocery product is never shuffled twice.
+    """
     visits = _trip_income(trips, households, cuts)
     grocery = products.where(F.col("department").ilike(pattern)).select("prod_id")
-    per_product = (purchases.select("trip_id", "prod_id", "price_paid").join(visits, "trip_id")
-                   .groupBy("hh_id", "month", "income_group", "prod_id")
-                   .agg(F.sum(F.col("price_paid") * F.col("weight")).alias("spend")))
-    return (per_product.join(grocery, "prod_id")
-            .groupBy("hh_id", "month", "income_group").agg(F.sum("spend").alias("spend")))
+    per_trip = (purchases.select("trip_id", "prod_id", "price_paid")
+                .join(grocery, "prod_id", "left_semi")
+                .groupBy("trip_id").agg(F.sum("price_paid").alias("spend")))
+    return (per_trip.join(visits, "trip_id")
+            .groupBy("hh_id", "month", "income_group")
+            .agg(F.sum(F.col("spend") * F.col("weight")).alias("spend")))
 
 
 def grocery_spend_by_income(households: DataFrame, trips: DataFrame, purchases: DataFrame,
