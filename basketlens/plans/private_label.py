@@ -86,18 +86,20 @@ def trip_copies(trips: DataFrame) -> DataFrame:
     """``trip_id, hh_id, month, copies``: one row per trip id and its number of rows.
 
     Rows with equal trip ids are copies, so any row gives the household and
-    date. The count is taken inside each map task before the shuffle, so a trip
-    delivered millions of times reaches its reducer as one row per task.
+    date; ``max`` picks it deterministically, so a recomputed task after a lost
+    executor yields the same rows. The count is taken inside each map task
+    before the shuffle, so a trip delivered millions of times reaches its
+    reducer as one row per task.
     """
     return trips.groupBy("trip_id").agg(
-        F.first("hh_id").alias("hh_id"), F.first(month_of("trip_date")).alias("month"),
+        F.max("hh_id").alias("hh_id"), F.max(month_of("trip_date")).alias("month"),
         F.count(F.lit(1)).alias("copies"))
 
 
 def _household_records(households: DataFrame, cuts) -> DataFrame:
     """``hh_id, income_group, records``: one row per household id and its number of rows."""
     return households.groupBy("hh_id").agg(
-        F.first(income_group("hh_income", cuts)).alias("income_group"),
+        F.max(income_group("hh_income", cuts)).alias("income_group"),
         F.count(F.lit(1)).alias("records"))
 
 
