@@ -72,26 +72,46 @@ def promotion_summary(trips: DataFrame, purchases: DataFrame) -> DataFrame:
     whose coupon is non-zero. Lines are not matched to trips. One aggregation
     per trip id answers both line counts.
     """
+    visits = trips.agg(F.count_distinct("trip_id").alias("n_trips"))
+    return one_row(visits, _line_counts(purchases))
+
+
+def _line_counts(purchases: DataFrame) -> DataFrame:
+    """``n_itemized_trips, n_promo_trips`` from one aggregation per trip id."""
     per_trip = purchases.groupBy("trip_id").agg(
         F.bool_or(F.col("coupon_value") != 0).alias("promo"))
-    lines = per_trip.agg(F.count("trip_id").alias("n_itemized_trips"),
-                         F.count_if(F.col("promo")).alias("n_promo_trips"))
-    visits = trips.agg(F.count_distinct("trip_id").alias("n_trips"))
-    return one_row(visits, lines)
+    return per_trip.agg(F.count("trip_id").alias("n_itemized_trips"),
+                        F.count_if(F.col("promo")).alias("n_promo_trips"))
+
+
+def _trip_and_store_counts(trips: DataFrame, unknown_store: int = UNKNOWN_STORE) -> DataFrame:
+    """``n_trip_rows, n_trip_ids, n_stores`` in one pass over trips.
+
+    Trips are grouped by retailer and known store code (unknown stores share
+    the NULL code); the groups are few and combine inside each map task. Row
+    and id counts add up over the groups, and each known store of a retailer
+    is one group, as in ``store_count``.
+    """
+    known = F.col("store_code").isNotNull() & (F.col("store_code") != unknown_store)
+    groups = trips.groupBy("retailer", F.when(known, F.col("store_code")).alias("store")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("trip_id").alias("n_ids"))
+    return groups.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_trip_rows"),
+        F.coalesce(F.sum("n_ids"), F.lit(0)).alias("n_trip_ids"),
+        F.sum(F.when(F.col("store").isNotNull(), F.lit(1))).cast("bigint").alias("n_stores"))
 
 
 def dataset_profile(trips: DataFrame, households: DataFrame, products: DataFrame,
                     purchases: DataFrame) -> DataFrame:
-    """One row profiling the whole panel."""
-    trip_side = trips.agg(F.count("*").alias("n_trip_rows"), F.count("trip_id").alias("n_trip_ids"))
+    """One row profiling the whole panel; each table is scanned once."""
+    trip_side = _trip_and_store_counts(trips)
     hierarchy = products.agg(
         F.count_distinct("prod_id").alias("n_products"),
         F.count_distinct("category").alias("n_categories"),
         F.count_distinct("module").alias("n_modules"),
         F.count_distinct("department").alias("n_departments"),
     )
-    promos = promotion_summary(trips, purchases).select("n_itemized_trips", "n_promo_trips")
-    row = one_row(trip_side, household_count(households), store_count(trips), hierarchy, promos)
+    row = one_row(trip_side, household_count(households), hierarchy, _line_counts(purchases))
     return row.select("n_trip_rows", "n_trip_ids", "n_households", "n_stores", "n_products",
                       "n_categories", "n_modules", "n_departments", "n_itemized_trips",
                       "n_promo_trips")
