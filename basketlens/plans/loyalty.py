@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import exceeds_share, month_of, ratio
 from basketlens.operators.combine import one_row
 from basketlens.operators.components import connected_components
+from basketlens.plans.quality import dedupe_trips
 from basketlens.session import output_root
 from basketlens.sources.store import replace_table
 from basketlens.sources.tables import read_table
@@ -174,6 +175,27 @@ def loyalists_per_retailer(members: DataFrame) -> DataFrame:
     return members.groupBy("retailer").agg(F.count_distinct("hh_id").alias("n_households"))
 
 
+def retailer_share_of_wallet(trips: DataFrame) -> DataFrame:
+    """``retailer, n_households, spend, wallet, share_of_wallet`` per known retailer.
+
+    Over one row per trip id with a known household and retailer: ``spend`` is
+    what the retailer's shoppers spent there, ``wallet`` what the same
+    households spent at all retailers, and ``share_of_wallet`` the part of
+    their wallet the retailer captures. Spend is summed per (household,
+    retailer) inside each map task first; each household's wallet is a window
+    over its at most one row per retailer, so no household, however active,
+    brings more rows than there are retailers.
+    """
+    known = dedupe_trips(trips).where(F.col("hh_id").isNotNull() & F.col("retailer").isNotNull())
+    per = known.groupBy("hh_id", "retailer").agg(F.sum("total_spent").alias("spend"))
+    with_wallet = per.withColumn("wallet", F.sum("spend").over(Window.partitionBy("hh_id")))
+    totals = with_wallet.groupBy("retailer").agg(
+        F.count(F.lit(1)).alias("n_households"),
+        F.sum("spend").cast(MONEY_SUM).alias("spend"),
+        F.sum("wallet").cast(MONEY_SUM).alias("wallet"))
+    return totals.withColumn("share_of_wallet", ratio("spend", "wallet"))
+
+
 def monthly_shoppers(trips: DataFrame, periods: int = PERIODS) -> DataFrame:
     """``hh_id, n_months`` of households with trips in exactly ``periods`` months.
 
@@ -321,3 +343,7 @@ def average_share_loyalists_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def retailer_components_job(spark: SparkSession, folder: str) -> DataFrame:
     return retailer_components(_trips(spark, folder))
+
+
+def retailer_share_of_wallet_job(spark: SparkSession, folder: str) -> DataFrame:
+    return retailer_share_of_wallet(read_table(spark, folder, "trips"))
