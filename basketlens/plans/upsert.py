@@ -10,10 +10,12 @@ months, and a merge rewrites only those partitions:
    month that still holds one of its trip ids (a corrected trip whose date
    moved); it reads only the ``trip_id`` column of the table;
 3. the touched partitions' rows whose id is not in the batch, plus the batch,
-   are staged and written back with dynamic partition overwrite, which
-   replaces exactly those partitions when the job commits. Only when a merge
-   would leave a touched partition empty (all its trips moved to other
-   months) is the whole table rewritten from a staged copy.
+   are written back with dynamic partition overwrite. Spark writes them into
+   a staging folder of its own and replaces exactly the touched partitions
+   when the job commits, so the rows being read stay in place until then and
+   need no copy of their own. Only when a merge would leave a touched
+   partition empty (all its trips moved to other months) is the whole table
+   rewritten, from a staged copy.
 
 A merge that fails before its commit leaves the table as it was; merging the
 same batch again yields the same rows, so a failed or repeated merge is
@@ -101,7 +103,7 @@ def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "
         moved_out = {r.month for r in found if r.moved} - months
         touched = _in_months(months | moved_out)
         kept = table.where(touched).join(incoming.select(*TRIP_KEY), TRIP_KEY, "left_anti")
-        merged = _stage(kept.unionByName(incoming), root, f"{name}-merged", made)
+        merged = kept.unionByName(incoming)
         emptied = moved_out - {r[0] for r in merged.select(PARTITION).distinct().collect()} \
             if moved_out else set()
         if not emptied:
