@@ -16,7 +16,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time from real sizes; skew-join handling splits the partitions of very
     popular products or households. Streaming state lives in RocksDB, which
-    keeps it on local disk instead of the executor heap. Dates are in UTC.
+    keeps it on local disk instead of the executor heap; each micro-batch
+    checkpoints only the state it changed (changelog checkpointing), not a
+    snapshot of all of it. Dates are in UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
