@@ -132,11 +132,19 @@ def lapse_model_quality(predictions: DataFrame) -> DataFrame:
 
 
 def lapse_prediction_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build and store the features, fit on the training side, score every household."""
+    """Build and store the features and labels, fit on the training side, score
+    every household.
+
+    The pipeline reads its input once per stage it fits and once to score;
+    storing both tables first means the gap windows behind the labels run
+    once, and a lost executor recomputes from the stored tables, not from trips.
+    """
     trips = read_table(spark, folder, "trips")
+    root = out or output_root(spark)
     features = replace_table(early_features(trips, read_table(spark, folder, "households")),
-                             out or output_root(spark), "lapse_features")
-    return predict_lapses(features, lapse_labels(trips))
+                             root, "lapse_features")
+    labels = replace_table(lapse_labels(trips), root, "lapse_labels")
+    return predict_lapses(features, labels)
 
 
 def lapse_model_quality_job(spark: SparkSession, folder: str, out: str | None = None
