@@ -15,7 +15,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     its label's label. Rounds run until no label changes, so their number grows
     with the graph's diameter, not its size. Each round's labels are
     checkpointed to the session's checkpoint folder, which keeps the plan short
-    and lets a lost executor recompute only the last round. Returns
+    and lets a lost executor recompute only the last round. A label never
+    grows and the set of vertices never changes, so a round changed nothing
+    exactly when the sum of all labels stayed the same: the check is one scan
+    of the checkpointed labels, not a join with the previous round. Returns
     ``vertex, component``.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -24,6 +27,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
              .distinct().checkpoint(eager=True))
     labels = (links.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("label"))
               .withColumnRenamed("a", "vertex").checkpoint(eager=True))
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         offered = (links.join(labels.withColumnRenamed("vertex", "b"), "b")
                    .groupBy("a").agg(F.min("label").alias("offer"))
@@ -35,9 +39,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .select("vertex", F.least("label", F.coalesce("label_of_label", "label"))
                           .alias("label"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "previous"), "vertex")
-                   .where(F.col("label") != F.col("previous")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels, previous, total = jumped, total, _label_sum(jumped)
+        if total == previous:
             break
     return labels.withColumnRenamed("label", "component")
+
+
+def _label_sum(labels: DataFrame):
+    """Exact sum of all labels (a 38-digit decimal cannot overflow on vertex ids)."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
