@@ -139,15 +139,25 @@ def two_retailer_loyalists(trips: DataFrame, share=SHARE, periods: int = PERIODS
     requires exactly two distinct retailers over the whole year.
     """
     cs = concentrated_spend(trips, share) if concentrated is None else concentrated
-    months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month)")))
-    per = cs.groupBy("hh_id").agg(months.alias("n_months"),
-                                  F.count_distinct("retailer").alias("n_retailers"))
+    per = concentration_by_household(cs)
     keep = F.col("n_months") == periods
     if same_pair:
         keep = keep & (F.col("n_retailers") == 2)
     return per.where(keep).select("hh_id")
 
 
+def concentration_by_household(concentrated: DataFrame) -> DataFrame:
+    """``hh_id, n_months, n_retailers``: concentrated months and the distinct
+    retailers of their top pairs, per household of ``concentrated_spend`` rows.
+
+    Months are counted as bits of one integer, which combines inside each map
+    task before the shuffle.
+    """
+    months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month)")))
+    return concentrated.groupBy("hh_id").agg(months.alias("n_months"),
+                                             F.count_distinct("retailer").alias("n_retailers"))
+
+
 def loyalist_cohort(trips: DataFrame, share=SHARE, periods: int = PERIODS,
                     spend: DataFrame | None = None,
                     concentrated: DataFrame | None = None) -> DataFrame:

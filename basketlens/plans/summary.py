@@ -23,15 +23,16 @@ def loyalty_summary(trips: DataFrame, spend: DataFrame | None = None,
     rs = loyalty.retailer_spend(trips) if spend is None else spend
     cs = loyalty.concentrated_spend(trips, spend=rs) if concentrated is None else concentrated
     members = loyalty.loyalist_cohort(trips, spend=rs, concentrated=cs) if cohort is None else cohort
+    every_month = F.col("n_months") == loyalty.PERIODS
     parts = [
         loyalty.monthly_shoppers(trips).agg(F.count("*").alias("n_monthly_shoppers")),
         cadence.lapsed_household_count(trips).withColumnRenamed("n_households", "n_lapsed"),
         loyalty.single_retailer_loyalists(trips, spend=rs)
         .agg(F.count_distinct("hh_id").alias("n_single")),
-        loyalty.two_retailer_loyalists(trips, concentrated=cs)
-        .agg(F.count("*").alias("n_two_retailer")),
-        loyalty.two_retailer_loyalists(trips, same_pair=True, concentrated=cs)
-        .agg(F.count("*").alias("n_same_pair")),
+        # both two-retailer groups from one aggregation per household
+        loyalty.concentration_by_household(cs).agg(
+            F.count_if(every_month).alias("n_two_retailer"),
+            F.count_if(every_month & (F.col("n_retailers") == 2)).alias("n_same_pair")),
         members.agg(F.count("*").alias("n_cohort")),
     ]
     return one_row(*parts)
