@@ -61,7 +61,7 @@ def early_features(trips: DataFrame, households: DataFrame, start: dt.date = WIN
                    early_days: int = EARLY_DAYS) -> DataFrame:
     """``hh_id`` plus ``NUMERIC`` and ``CODED`` columns for every household with a trip row."""
     cutoff = start + dt.timedelta(days=early_days - 1)
-    unique = dedupe_trips(trips).where(F.col("hh_id").isNotNull())
+    unique = dedupe_trips(trips.where(F.col("hh_id").isNotNull()))
     early = unique.where(F.col("trip_date").between(F.lit(start), F.lit(cutoff)))
     behaviour = early.groupBy("hh_id").agg(
         F.count(F.lit(1)).alias("early_trips"),

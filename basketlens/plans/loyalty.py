@@ -196,7 +196,7 @@ def retailer_share_of_wallet(trips: DataFrame) -> DataFrame:
     over its at most one row per retailer, so no household, however active,
     brings more rows than there are retailers.
     """
-    known = dedupe_trips(trips).where(F.col("hh_id").isNotNull() & F.col("retailer").isNotNull())
+    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull() & F.col("retailer").isNotNull()))
     per = known.groupBy("hh_id", "retailer").agg(F.sum("total_spent").alias("spend"))
     with_wallet = per.withColumn("wallet", F.sum("spend").over(Window.partitionBy("hh_id")))
     totals = with_wallet.groupBy("retailer").agg(

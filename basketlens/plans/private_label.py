@@ -205,7 +205,9 @@ def approx_household_spend_quartiles(households: DataFrame, trips: DataFrame,
     Quantile sketches with rank error about 1 / ``accuracy`` of each group's
     size; households are counted once and trips once per id.
     """
-    inside = dedupe_trips(trips).where(F.col("trip_date").between(F.lit(start), F.lit(end)))
+    # copies of a trip are equal, so filtering before de-duplication keeps the
+    # same trips and lets the date test reach the Parquet scan
+    inside = dedupe_trips(trips.where(F.col("trip_date").between(F.lit(start), F.lit(end))))
     yearly = (inside.groupBy("hh_id").agg(F.sum("total_spent").alias("spend"))
               .where(F.col("spend").isNotNull()))
     groups = income_groups(dedupe_households(households), cuts).select("hh_id", "income_group")

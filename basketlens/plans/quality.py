@@ -23,7 +23,11 @@ TRIP_COLUMNS = ["trip_id", "hh_id", "trip_date", "retailer", "store_code", "stor
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip id."""
+    """One row per trip id.
+
+    Copies of a trip are equal rows, so a row filter gives the same answer for
+    every copy: filter before calling this, and the filter reaches the scan.
+    """
     return one_per_key(trips, ["trip_id"]).select(*TRIP_COLUMNS)
 
 

@@ -103,7 +103,7 @@ def household_profiles(trips: DataFrame, purchases: DataFrame, products: DataFra
     Ratios over a zero denominator (no positive spend, no itemized lines, no
     dated trips) are 0.
     """
-    unique_trips = dedupe_trips(trips).where(F.col("hh_id").isNotNull())
+    unique_trips = dedupe_trips(trips.where(F.col("hh_id").isNotNull()))
     retailer = _retailer_profile(unique_trips)
     profile = (retailer.select("hh_id", _share_of_year("top1").alias("top1_share"),
                                _share_of_year("top2").alias("top2_share"),
