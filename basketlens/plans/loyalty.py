@@ -206,6 +206,40 @@ def retailer_share_of_wallet(trips: DataFrame) -> DataFrame:
     return totals.withColumn("share_of_wallet", ratio("spend", "wallet"))
 
 
+def retailer_switching(trips: DataFrame) -> DataFrame:
+    """``hh_id, n_months, n_switches, first_retailer, last_retailer`` per household.
+
+    Over one row per trip id with a known household, date and retailer, a
+    household's main retailer in a month is the one with the most spend (ties
+    to the lower code, NULL spend last). ``n_switches`` counts the shopped
+    months whose main retailer differs from that of the household's previous
+    shopped month, in month-of-year order.
+
+    After spend is summed per (household, month, retailer), one shuffle by
+    household feeds every later step: the month's main retailer is the first
+    row of each month in a household window ordered by month and spend, the
+    previous month's comes from a second window on the same partitioning, and
+    the per-household counts group on it too. A window holds at most twelve
+    months times the household's retailers.
+    """
+    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull() & F.col("trip_date").isNotNull()
+                                     & F.col("retailer").isNotNull()))
+    spend = spend_by_retailer(known)
+    by_spend = Window.partitionBy("hh_id").orderBy(
+        "month", F.col("spend").desc_nulls_last(), F.col("retailer").asc())
+    first_of_month = F.coalesce(F.lag("month").over(by_spend) != F.col("month"), F.lit(True))
+    main = (spend.withColumn("_main", first_of_month).where(F.col("_main"))
+            .select("hh_id", "month", "retailer"))
+    previous = F.lag("retailer").over(Window.partitionBy("hh_id").orderBy("month"))
+    moves = main.withColumn("_previous", previous)
+    return moves.groupBy("hh_id").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.count_if(F.col("_previous").isNotNull() & (F.col("_previous") != F.col("retailer")))
+        .alias("n_switches"),
+        F.min_by("retailer", "month").alias("first_retailer"),
+        F.max_by("retailer", "month").alias("last_retailer"))
+
+
 def monthly_shoppers(trips: DataFrame, periods: int = PERIODS) -> DataFrame:
     """``hh_id, n_months`` of households with trips in exactly ``periods`` months.
 
@@ -357,3 +391,7 @@ def retailer_components_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def retailer_share_of_wallet_job(spark: SparkSession, folder: str) -> DataFrame:
     return retailer_share_of_wallet(read_table(spark, folder, "trips"))
+
+
+def retailer_switching_job(spark: SparkSession, folder: str) -> DataFrame:
+    return retailer_switching(read_table(spark, folder, "trips"))
