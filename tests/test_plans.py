@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-MODULES = ["profile", "cadence", "loyalty", "cohorts", "private_label", "quality", "summary"]
+MODULES = ["profile", "cadence", "loyalty", "cohorts", "private_label", "quality", "summary",
+           "segments", "lapse"]
 FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython"}
 
