@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from basketlens.plans.segments import PROFILE_COLUMNS, household_profiles, segment_households
+from basketlens.plans.segments import (PROFILE_COLUMNS, household_profiles, segment_households,
+                                       segment_summary)
 from basketlens.sources.schemas import PRODUCTS, PURCHASES, TRIPS
 
 D = dt.date
@@ -96,3 +97,19 @@ def test_segments_separate_planted_groups(spark):
     assert len({got[i] for i in range(40)}) == 1
     assert len({got[100 + i] for i in range(40)}) == 1
     assert got[0] != got[100]
+
+
+def test_segment_summary_matches_direct_means(spark):
+    # made-up segment assignments: three households in segment 0, one in segment 2,
+    # one profile value missing
+    rows = [(hh, seg, *[float(hh * (i + 1)) if not (hh == 3 and i == 0) else None
+                        for i in range(len(PROFILE_COLUMNS))])
+            for hh, seg in [(1, 0), (2, 0), (3, 0), (4, 2)]]
+    schema = "hh_id bigint, segment int, " + ", ".join(f"{c} double" for c in PROFILE_COLUMNS)
+    got = {r.segment: r for r in segment_summary(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {0, 2}
+    assert got[0].n_households == 3 and got[2].n_households == 1
+    for i, column in enumerate(PROFILE_COLUMNS):
+        values = [hh * (i + 1) for hh in (1, 2, 3) if not (hh == 3 and i == 0)]
+        assert got[0][f"avg_{column}"] == pytest.approx(sum(values) / len(values))
+        assert got[2][f"avg_{column}"] == pytest.approx(4.0 * (i + 1))
