@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import WINDOW_END, WINDOW_START, month_of, round_half_up_ratio
+from basketlens.plans.quality import trip_copies
 from basketlens.session import output_root
 from basketlens.sources.store import replace_table
 from basketlens.sources.tables import read_table
@@ -83,13 +84,17 @@ def avg_items_per_month(trips: DataFrame, purchases: DataFrame) -> DataFrame:
     """``month, avg_items``: mean units per household over households with lines.
 
     Lines are summed per trip first (a trip's lines arrive together, so the
-    partial sum shrinks them before the shuffle), then matched to every copy of
-    their trip; lines without a trip form the NULL-month row.
+    partial sum shrinks them before the shuffle) and trips are cut to one row
+    per id with their number of copies; every copy counts, so units are
+    multiplied by it. Both sides of the join are then unique per trip id, so a
+    trip delivered many times never lands in one task as all of its copies.
+    Lines without a trip form the NULL-month row.
     """
     per_trip = purchases.groupBy("trip_id").agg(F.sum("quantity").alias("units"))
-    visits = trips.select("trip_id", "hh_id", month_of("trip_date").alias("month"))
+    visits = trip_copies(trips)
+    counted = F.col("units") * F.coalesce(F.col("copies"), F.lit(1))
     per_household = (per_trip.join(visits, "trip_id", "left")
-                     .groupBy("hh_id", "month").agg(F.sum("units").alias("units")))
+                     .groupBy("hh_id", "month").agg(F.sum(counted).alias("units")))
     return per_household.groupBy("month").agg(F.avg("units").alias("avg_items"))
 
 

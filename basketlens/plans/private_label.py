@@ -30,7 +30,7 @@ from basketlens.functions.columns import (
     ratio,
 )
 from basketlens.operators.histogram import shared_bin_histogram
-from basketlens.plans.quality import dedupe_households, dedupe_trips
+from basketlens.plans.quality import dedupe_households, dedupe_trips, trip_copies
 from basketlens.session import output_root
 from basketlens.sources.store import export_csv, replace_table
 from basketlens.sources.tables import read_table
@@ -82,20 +82,6 @@ def private_label_spend_share(trips: DataFrame, purchases: DataFrame, products:
     return _monthly_share(trips, purchases, products, brand, "price_paid")
 
 
-def trip_copies(trips: DataFrame) -> DataFrame:
-    """``trip_id, hh_id, month, copies``: one row per trip id and its number of rows.
-
-    Rows with equal trip ids are copies, so any row gives the household and
-    date; ``max`` picks it deterministically, so a recomputed task after a lost
-    executor yields the same rows. The count is taken inside each map task
-    before the shuffle, so a trip delivered millions of times reaches its
-    reducer as one row per task.
-    """
-    return trips.groupBy("trip_id").agg(
-        F.max("hh_id").alias("hh_id"), F.max(month_of("trip_date")).alias("month"),
-        F.count(F.lit(1)).alias("copies"))
-
-
 def _household_records(households: DataFrame, cuts) -> DataFrame:
     """``hh_id, income_group, records``: one row per household id and its number of rows."""
     return households.groupBy("hh_id").agg(
