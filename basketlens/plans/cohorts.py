@@ -34,11 +34,17 @@ def cohort_by(cohort: DataFrame, households: DataFrame, attribute: str) -> DataF
 
     Only members with a record are counted, so unmatched members add 0 to the
     NULL group; for ``hh_state`` every joined row counts, so each unmatched
-    member adds 1 to the NULL group.
+    member adds 1 to the NULL group. A member counts once per record: records
+    are counted per (household, value) before the join, so a household stored
+    many times reaches it as one row with its count, not as all of its copies.
     """
-    joined = cohort_households(cohort, households)
-    counted = F.count("*") if attribute == "hh_state" else F.count("hh_id")
-    return joined.groupBy(attribute).agg(counted.alias("n_households"))
+    members = cohort.select(F.col("hh_id").alias("member")).distinct()
+    records = households.groupBy("hh_id", attribute).agg(F.count(F.lit(1)).alias("records"))
+    joined = members.join(records, members["member"] == records["hh_id"], "left")
+    per_row = F.coalesce(F.col("records"), F.lit(1)) if attribute == "hh_state" \
+        else F.col("records")
+    return joined.groupBy(attribute).agg(
+        F.coalesce(F.sum(per_row), F.lit(0)).alias("n_households"))
 
 
 def cohort_vs_population(cohort: DataFrame, households: DataFrame,
