@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from basketlens.plans.cadence import mean_trip_interval, shopping_days
 from basketlens.plans.loyalty import (loyalist_cohort, monthly_shoppers, retailer_spend,
-                                      single_retailer_loyalists, two_retailer_loyalists)
+                                      retailer_switching, single_retailer_loyalists,
+                                      two_retailer_loyalists)
 from basketlens.sources.schemas import TRIPS
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -85,3 +86,33 @@ def test_intervals_inside_the_window_sum_to_its_length(spark, panel):
     for r in mean_trip_interval(trips).collect():
         # the window from 2003-12-27 to 2004-12-26 is 365 days long
         assert abs(r.avg_days * (days[r.hh_id] - 1) - 365) < 1e-9
+
+
+def _switches_by_hand(trips) -> dict:
+    spend: dict = {}
+    for r in trips.collect():
+        key = (r.hh_id, r.trip_date.month, r.retailer)
+        spend[key] = spend.get(key, Decimal(0)) + r.total_spent
+    main: dict = {}
+    for (hh, month, retailer), amount in spend.items():
+        best = main.get((hh, month))
+        # most spend wins, ties to the lower retailer code
+        if best is None or (amount, -retailer) > (best[1], -best[0]):
+            main[(hh, month)] = (retailer, amount)
+    result: dict = {}
+    for hh in {hh for hh, _ in main}:
+        months = sorted(m for h, m in main if h == hh)
+        chain = [main[(hh, m)][0] for m in months]
+        switches = sum(1 for a, b in zip(chain, chain[1:]) if a != b)
+        result[hh] = (len(months), switches, chain[0], chain[-1])
+    return result
+
+
+@SETTINGS
+@given(panel=panels)
+def test_retailer_switching_matches_a_count_by_hand(spark, panel):
+    trips = _trips(spark, panel)
+    got = {r.hh_id: (r.n_months, r.n_switches, r.first_retailer, r.last_retailer)
+           for r in retailer_switching(trips).collect()}
+    assert got == _switches_by_hand(trips)
+
