@@ -23,10 +23,19 @@ PROFILE_ATTRIBUTES = ["hh_race", "hh_is_latinx", "hh_size", "hh_income",
 
 
 def cohort_households(cohort: DataFrame, households: DataFrame) -> DataFrame:
-    """The household record of each distinct member; all NULL when it has none."""
+    """The household record of each distinct member; all NULL when it has none.
+
+    Records of members are found with a semi join from the household table,
+    whose side adaptive execution can split when one household is stored many
+    times; members without any record add one row of NULLs each.
+    """
     members = cohort.select(F.col("hh_id").alias("member")).distinct()
-    joined = members.join(households, members["member"] == households["hh_id"], "left")
-    return joined.select(*HOUSEHOLD_COLUMNS)
+    records = households.join(members, households["hh_id"] == members["member"], "left_semi")
+    missing = members.join(households.select("hh_id").distinct(),
+                           members["member"] == F.col("hh_id"), "left_anti")
+    nulls = missing.select(*(F.lit(None).cast(households.schema[c].dataType).alias(c)
+                             for c in HOUSEHOLD_COLUMNS))
+    return records.select(*HOUSEHOLD_COLUMNS).unionByName(nulls)
 
 
 def cohort_by(cohort: DataFrame, households: DataFrame, attribute: str) -> DataFrame:
