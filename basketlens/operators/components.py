@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex that has an edge with the smallest vertex of its group.
 
     Minimum-label propagation with pointer jumping: each round, every vertex
@@ -28,7 +27,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = (links.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("label"))
               .withColumnRenamed("a", "vertex").checkpoint(eager=True))
     total = _label_sum(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = (links.join(labels.withColumnRenamed("vertex", "b"), "b")
                    .groupBy("a").agg(F.min("label").alias("offer"))
                    .withColumnRenamed("a", "vertex"))
@@ -41,8 +40,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .checkpoint(eager=True))
         labels, previous, total = jumped, total, _label_sum(jumped)
         if total == previous:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def _label_sum(labels: DataFrame):
