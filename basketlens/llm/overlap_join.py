@@ -37,6 +37,8 @@ from basketlens.sources.store import replace_table
 BLOCK = 256
 #: Distinct n-grams whose partial overlaps are counted at once.
 FRAGMENT_WIDTH = 4096
+#: N-grams that a task gathers before it deals them out to the fragments.
+SENT_AT_ONCE = 2_000_000
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -60,36 +62,43 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 
 def _cut_up(batches: Iterator[pa.RecordBatch], n: int, fragments: int) -> Iterator[pa.RecordBatch]:
-    """One row for each fragment and batch: the documents with n-grams there and those n-grams.
+    """Rows for each fragment: some documents with n-grams there, and those n-grams.
 
     A set that this task has sent before isn't sent again, so a large group of
     copies reaches a fragment as one document for each task at most.
     """
     seen: set[int] = set()
+    sets, names, held = [], [], 0
     for batch in batches:
-        sets, names = [], []
         for grams in shingle_sets(batch.column(1), n):
             if len(grams) and (name := _set_id(grams)) not in seen:
                 seen.add(name)
                 sets.append(grams)
                 names.append(name)
-        if not sets:
-            continue
-        sizes = np.array([len(x) for x in sets], np.int32)
-        grams = np.concatenate(sets)
-        owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        grams, owner, part = grams[order].view(np.int64), owner[order], part[order]
-        new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))))
-        held = np.diff(np.append(new, len(owner))).astype(np.int32)
-        cut = np.searchsorted(part, np.arange(fragments + 1))
-        docs = np.searchsorted(new, cut)
-        yield pa.record_batch(
-            [pa.array(np.arange(fragments), pa.int32()),
-             _lists(np.array(names, np.int64)[owner[new]], docs, pa.int64()),
-             _lists(sizes[owner[new]], docs, pa.int32()), _lists(held, docs, pa.int32()),
-             _lists(grams, cut, pa.int64())], ["part", "sets", "sizes", "held", "grams"])
+                held += len(grams)
+                if held >= SENT_AT_ONCE:
+                    yield _by_fragment(sets, names, fragments)
+                    sets, names, held = [], [], 0
+    if sets:
+        yield _by_fragment(sets, names, fragments)
+
+
+def _by_fragment(sets: list[np.ndarray], names: list[int], fragments: int) -> pa.RecordBatch:
+    sizes = np.array([len(x) for x in sets], np.int32)
+    grams = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    grams, owner, part = grams[order].view(np.int64), owner[order], part[order]
+    new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))))
+    held = np.diff(np.append(new, len(owner))).astype(np.int32)
+    cut = np.searchsorted(part, np.arange(fragments + 1))
+    docs = np.searchsorted(new, cut)
+    return pa.record_batch(
+        [pa.array(np.arange(fragments), pa.int32()),
+         _lists(np.array(names, np.int64)[owner[new]], docs, pa.int64()),
+         _lists(sizes[owner[new]], docs, pa.int32()), _lists(held, docs, pa.int32()),
+         _lists(grams, cut, pa.int64())], ["part", "sets", "sizes", "held", "grams"])
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
