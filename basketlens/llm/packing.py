@@ -102,7 +102,7 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
                 rest[0].append((item, start, length - used))
             if not rest[0]:
                 rest.pop(0)
-        full.append(target)
+        (full if rest or room < LEAST_CUT else rest).append(target)
     for window in rest:
         left = fill(window)
         while left:

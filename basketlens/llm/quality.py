@@ -55,7 +55,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         out[first:first + rows] = np.column_stack([
             np.log1p(count), _log_share(n[:, 1], solid), _log_share(n[:, 2], solid), _log_share(n[:, 4], solid),
             _log_share(n[:, 5], solid), np.log((solid + 5) / (count + 1)),
-            np.log((distinct + 1) / (count + 1)), _log_share(top, count)])
+            np.log((distinct + 20) / (count + 20)), _log_share(top, count)])
     return out
 
 
