@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.hashed_words import mixed, ngram_hashes, text_chunks
+from basketlens.llm.hashed_words import mixed, ngram_hashes, text_chunks, word_hashes
 
 #: Labelled documents of either class that the model is fitted on at most.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2500
+#: Bytes of training text whose n-grams are held at once.
+TRAINING_BYTES = 1 << 20
 BUCKETS = 1 << 18
 GRAM_SIZES = (3, 4, 5)
 WINDOW = 3
@@ -83,23 +85,35 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 6, seed: in
     labels = np.asarray(labels, bool)
     if not len(texts) or labels.all() or not labels.any():
         return ToxicityModel(np.zeros(BUCKETS), 4.0 if len(texts) and labels.all() else -4.0)
-    buckets, words, bounds, base = [], [], [np.zeros(1, np.int64)], 0
-    for _, raw, at in text_chunks(pa.array(texts, pa.string())):
-        b, w, own = word_grams(raw, at)
-        buckets.append(b)
-        words.append(w.astype(np.int64) + base)
-        bounds.append(own[1:] + base)
-        base += int(own[-1])
-    buckets, words, bounds = np.concatenate(buckets), np.concatenate(words), np.concatenate(bounds)
-    order = np.argsort(words, kind="stable")
-    buckets, words = buckets[order], words[order]
-    grams = np.searchsorted(words, np.arange(base + 1))
+    # Each distinct word keeps its n-grams once; texts are rows of word numbers.
+    known, tokens, bounds = np.zeros(0, np.uint64), [], [0]
+    buckets, sizes = [], []
+    for _, raw, at in text_chunks(pa.array(texts, pa.string()), TRAINING_BYTES):
+        hashes, own = word_hashes(raw, at)
+        names, first = np.unique(hashes, return_index=True)
+        new = ~np.isin(names, known)
+        grams, words, _ = word_grams(raw, at)
+        fresh = np.zeros(len(hashes), bool)
+        fresh[first[new]] = True
+        grams, words = grams[fresh[words]], words[fresh[words]]
+        order = np.argsort(words, kind="stable")
+        buckets.append(grams[order])
+        sizes.append(np.bincount(words, minlength=len(hashes))[fresh])
+        known = np.concatenate([known, hashes[fresh]])
+        tokens.append(hashes)
+        bounds.extend((own[1:] + bounds[-1]).tolist())
+    buckets, sizes, bounds = np.concatenate(buckets), np.concatenate(sizes), np.array(bounds)
+    order = np.argsort(known)
+    tokens = order[np.searchsorted(known[order], np.concatenate(tokens))].astype(np.int32)
+    grams = np.insert(np.cumsum(sizes), 0, 0)
+    words = np.repeat(np.arange(len(known)), sizes)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
 
-    # n-grams that favour toxic documents give the first windows
-    held = np.unique(owner[words] * BUCKETS + buckets)
-    toxic = np.bincount(held % BUCKETS, labels[held // BUCKETS], BUCKETS)
-    clean = np.bincount(held % BUCKETS, ~labels[held // BUCKETS], BUCKETS)
+    # N-grams of words that favour toxic documents give the first windows.
+    held = np.unique(owner * len(known) + tokens)
+    in_toxic = labels[held // max(1, len(known))]
+    toxic, clean = (np.bincount(buckets, np.bincount(held[side] % max(1, len(known)), minlength=len(known))[words], BUCKETS)
+                    for side in (in_toxic, ~in_toxic))
     model = ToxicityModel(np.log((toxic + 0.1) / labels.sum()) - np.log((clean + 0.1) / (~labels).sum()), 0.0)
     model.weights[toxic + clean < 3] = 0
 
@@ -109,7 +123,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 6, seed: in
     bias, steps, step = np.zeros(2), np.full((BUCKETS, 1), 1e-2), np.full(softmax.shape, 1e-2)
     filled = np.flatnonzero(np.diff(bounds))
     for _ in range(rounds):
-        _, worst = _worst_windows(model.word_scores(buckets, words, base), bounds)
+        _, worst = _worst_windows(model.word_scores(buckets, words, len(known))[tokens], bounds)
         calm = filled[~labels[filled]]
         others = bounds[:-1][calm] + (random.random((5, len(calm))) * np.diff(bounds)[calm]).astype(np.int64)
         first = np.concatenate([np.repeat(worst[filled], 2), others.ravel()])
@@ -118,10 +132,10 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 6, seed: in
         for batch in np.array_split(random.permutation(len(first)), max(1, len(first) // 256)):
             own = first[batch][:, None] + np.arange(WINDOW)
             row, at = np.nonzero(own < last[batch][:, None])
-            word = own[row, at]
-            sizes = grams[word + 1] - grams[word]
-            place = np.repeat(grams[word] - np.insert(np.cumsum(sizes)[:-1], 0, 0), sizes) + np.arange(sizes.sum())
-            item, part = np.repeat(row, sizes), np.repeat(1 / (WINDOW * np.maximum(sizes, 1)), sizes)
+            word = tokens[own[row, at]]
+            held = sizes[word]
+            place = np.repeat(grams[word] - np.insert(np.cumsum(held)[:-1], 0, 0), held) + np.arange(held.sum())
+            item, part = np.repeat(row, held), np.repeat(1 / (WINDOW * np.maximum(held, 1)), held)
             bag = buckets[place]
             mean = np.zeros((len(batch), DIMENSIONS))
             np.add.at(mean, item, vectors[bag] * part[:, None])
