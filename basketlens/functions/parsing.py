@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 # Field texts that mean "missing" in the delivered CSV files.
 NULL_MARKERS = ("", "NA", "NaN")
 
+# A number as text: sign, digits with at most one point, and an exponent.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def null_markers_to_null(c: Column) -> Column:
     """The field, or NULL when it is one of the missing-value markers."""
@@ -24,6 +27,18 @@ def _fail(name: str, raw: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"cannot parse column {name}: "), raw))
 
 
+def _decimals_within(raw: Column, scale: int) -> Column:
+    """The number text has at most ``scale`` decimals, judged by its digits.
+
+    An exponent shifts the point, so such a number is compared after an exact
+    cast instead; its digits must fit 18 decimals.
+    """
+    plain = raw.rlike(rf"^[+-]?(\d+\.?|\d*\.\d{{1,{scale}}})0*$" if scale else r"^[+-]?\d+(\.0*)?$")
+    exact = raw.try_cast("decimal(38,18)")
+    short = raw.rlike(r"^[^eE]{1,18}[eE]") & (exact == F.round(exact, scale))
+    return raw.rlike(NUMBER) & (plain | F.coalesce(short, F.lit(False)))
+
+
 def parse_field(raw: Column, name: str, data_type: T.DataType) -> Column:
     """Parse one text field into ``data_type`` or raise on malformed text.
 
@@ -34,16 +49,14 @@ def parse_field(raw: Column, name: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return raw
     if isinstance(data_type, (T.IntegerType, T.LongType)):
-        exact = raw.try_cast("decimal(38,8)")
-        value = exact.try_cast(data_type)
-        ok = value.isNotNull() & (exact == F.floor(exact))
+        value = raw.try_cast("decimal(38,8)").try_cast(data_type)
+        ok = value.isNotNull() & _decimals_within(raw, 0)
     elif isinstance(data_type, T.DecimalType):
-        exact = raw.try_cast("decimal(38,8)")
-        value = exact.try_cast(data_type)
-        ok = value.isNotNull() & (exact == F.round(exact, data_type.scale))
+        value = raw.try_cast("decimal(38,8)").try_cast(data_type)
+        ok = value.isNotNull() & _decimals_within(raw, data_type.scale)
     elif isinstance(data_type, T.DoubleType):
         value = raw.try_cast("double")
-        ok = value.isNotNull()
+        ok = value.isNotNull() & raw.rlike(NUMBER)
     elif isinstance(data_type, T.DateType):
         value = raw.try_cast("date")
         ok = value.isNotNull() & raw.rlike(r"^\d{4}-\d{2}-\d{2}$")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import exceeds_share, month_of, ratio
+from basketlens.functions.columns import WINDOW_END, WINDOW_START, exceeds_share, month_of, ratio
 from basketlens.operators.combine import one_row
 from basketlens.operators.components import connected_components
 from basketlens.plans.quality import dedupe_trips
@@ -188,18 +188,18 @@ def loyalists_per_retailer(members: DataFrame) -> DataFrame:
 def retailer_share_of_wallet(trips: DataFrame) -> DataFrame:
     """``retailer, n_households, spend, wallet, share_of_wallet`` per known retailer.
 
-    Over one row per trip id with a known household and retailer: ``spend`` is
-    what the retailer's shoppers spent there, ``wallet`` what the same
-    households spent at all retailers, and ``share_of_wallet`` the part of
+    Over one row per trip id with a known household: ``spend`` is what the
+    retailer's shoppers spent there, ``wallet`` what the same households spent
+    anywhere, trips to unknown retailers included, and ``share_of_wallet`` the part of
     their wallet the retailer captures. Spend is summed per (household,
     retailer) inside each map task first; each household's wallet is a window
     over its at most one row per retailer, so no household, however active,
     brings more rows than there are retailers.
     """
-    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull() & F.col("retailer").isNotNull()))
+    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull()))
     per = known.groupBy("hh_id", "retailer").agg(F.sum("total_spent").alias("spend"))
     with_wallet = per.withColumn("wallet", F.sum("spend").over(Window.partitionBy("hh_id")))
-    totals = with_wallet.groupBy("retailer").agg(
+    totals = with_wallet.where(F.col("retailer").isNotNull()).groupBy("retailer").agg(
         F.count(F.lit(1)).alias("n_households"),
         F.sum("spend").cast(MONEY_SUM).alias("spend"),
         F.sum("wallet").cast(MONEY_SUM).alias("wallet"))
@@ -209,22 +209,24 @@ def retailer_share_of_wallet(trips: DataFrame) -> DataFrame:
 def retailer_switching(trips: DataFrame) -> DataFrame:
     """``hh_id, n_months, n_switches, first_retailer, last_retailer`` per household.
 
-    Over one row per trip id with a known household, date and retailer, a
-    household's main retailer in a month is the one with the most spend (ties
+    Over one row per trip id with a known household and retailer and a date in
+    the observation window, a household's main retailer in a month is the one with the most spend (ties
     to the lower code, NULL spend last). ``n_switches`` counts the shopped
     months whose main retailer differs from that of the household's previous
-    shopped month, in month-of-year order.
+    shopped month, in calendar order: December of the first and of the second
+    year are two months.
 
     After spend is summed per (household, month, retailer), one shuffle by
     household feeds every later step: the month's main retailer is the first
     row of each month in a household window ordered by month and spend, the
     previous month's comes from a second window on the same partitioning, and
-    the per-household counts group on it too. A window holds at most twelve
+    the per-household counts group on it too. A window holds at most thirteen
     months times the household's retailers.
     """
-    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull() & F.col("trip_date").isNotNull()
-                                     & F.col("retailer").isNotNull()))
-    spend = spend_by_retailer(known)
+    known = dedupe_trips(trips.where(F.col("hh_id").isNotNull() & F.col("retailer").isNotNull()
+                                     & F.col("trip_date").between(WINDOW_START, WINDOW_END)))
+    spend = (known.groupBy("hh_id", F.trunc("trip_date", "MM").alias("month"), "retailer")
+             .agg(F.sum("total_spent").alias("spend")))
     by_spend = Window.partitionBy("hh_id").orderBy(
         "month", F.col("spend").desc_nulls_last(), F.col("retailer").asc())
     first_of_month = F.coalesce(F.lag("month").over(by_spend) != F.col("month"), F.lit(True))

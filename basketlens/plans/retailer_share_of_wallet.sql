@@ -4,7 +4,7 @@ WITH t AS (
 ), per AS (
     SELECT hh_id, retailer, sum(total_spent) AS spend
     FROM t
-    WHERE hh_id IS NOT NULL AND retailer IS NOT NULL
+    WHERE hh_id IS NOT NULL
     GROUP BY hh_id, retailer
 ), wallet AS (
     SELECT hh_id, sum(spend) AS wallet FROM per GROUP BY hh_id
@@ -13,4 +13,5 @@ SELECT p.retailer, count(*) AS n_households, sum(p.spend) AS spend, sum(w.wallet
        CAST(sum(p.spend) AS DOUBLE) / NULLIF(CAST(sum(w.wallet) AS DOUBLE), 0) AS share_of_wallet
 FROM per p
 JOIN wallet w ON p.hh_id = w.hh_id
+WHERE p.retailer IS NOT NULL
 GROUP BY p.retailer

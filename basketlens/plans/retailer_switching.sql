@@ -1,10 +1,10 @@
 -- How often each household's main retailer changes between its shopped months.
 WITH t AS (
     SELECT DISTINCT trip_id, hh_id, trip_date, retailer, total_spent FROM trips
-    WHERE hh_id IS NOT NULL AND trip_date IS NOT NULL AND retailer IS NOT NULL
+    WHERE hh_id IS NOT NULL AND trip_date BETWEEN DATE '2003-12-27' AND DATE '2004-12-26' AND retailer IS NOT NULL
 ), s AS (
-    SELECT hh_id, month(trip_date) AS month, retailer, sum(total_spent) AS spend
-    FROM t GROUP BY hh_id, month(trip_date), retailer
+    SELECT hh_id, date_trunc('month', trip_date) AS month, retailer, sum(total_spent) AS spend
+    FROM t GROUP BY hh_id, date_trunc('month', trip_date), retailer
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY hh_id, month
                                  ORDER BY spend DESC NULLS LAST, retailer ASC) AS rk

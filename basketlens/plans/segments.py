@@ -79,8 +79,9 @@ def _month_profile(unique_trips: DataFrame) -> DataFrame:
 
 def _private_label_profile(unique_trips: DataFrame, purchases: DataFrame,
                            products: DataFrame) -> DataFrame:
-    labels = products.select("prod_id", is_private_label("brand").alias("pl")).dropDuplicates(
-        ["prod_id"])
+    # Product ids are unique. Nothing stands between the shuffle and the join, so
+    # adaptive execution can split the lines of a very popular product.
+    labels = products.select("prod_id", is_private_label("brand").alias("pl"))
     per_trip = (purchases.select("trip_id", "prod_id", _positive("price_paid").alias("paid"))
                 .join(labels, "prod_id", "left")
                 .groupBy("trip_id")

@@ -90,8 +90,8 @@ def test_intervals_inside_the_window_sum_to_its_length(spark, panel):
 
 def _switches_by_hand(trips) -> dict:
     spend: dict = {}
-    for r in trips.collect():
-        key = (r.hh_id, r.trip_date.month, r.retailer)
+    for r in trips.where("trip_date between '2003-12-27' and '2004-12-26'").collect():
+        key = (r.hh_id, (r.trip_date.year, r.trip_date.month), r.retailer)
         spend[key] = spend.get(key, Decimal(0)) + r.total_spent
     main: dict = {}
     for (hh, month, retailer), amount in spend.items():

@@ -11,7 +11,7 @@ import pytest
 
 import basketlens.plans as plans
 from basketlens.plans import reference_sql, reference_sql_names
-from conftest import assert_same_rows, duck_rows
+from panel_rows import assert_same_rows, duck_rows
 
 
 def _job(name: str):

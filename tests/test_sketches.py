@@ -12,7 +12,7 @@ from basketlens.plans.private_label import approx_household_spend_quartiles_job
 from basketlens.plans.profile import (approx_households_per_retailer_job,
                                       approx_products_per_month_job,
                                       approx_stores_per_retailer_job)
-from conftest import duck_rows
+from panel_rows import duck_rows
 
 EXACT_HOUSEHOLDS = """
 SELECT retailer, COUNT(DISTINCT hh_id) FROM trips
