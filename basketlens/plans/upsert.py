@@ -1,26 +1,23 @@
 """Merge late and repeated trip deliveries into a one-row-per-trip table.
 
-The target is a Parquet table partitioned by the month of ``trip_date``
-(``trip_month``, ``yyyy-MM``; trips without a date share the NULL partition).
-Late trips arrive weeks after their date, so a batch touches a few recent
-months, and a merge rewrites only those partitions:
+The table is kept by month of ``trip_date`` (trips without a date form a month
+of their own), each month in one folder of Parquet files, and a small list names
+the folder of every month. Late trips arrive weeks after their date, so a batch
+touches a few recent months, and a merge rewrites only those:
 
 1. the batch, cut to one row per trip id, is staged once;
-2. one query lists the months the batch touches together with any other
-   month that still holds one of its trip ids (a corrected trip whose date
-   moved); it reads only the ``trip_id`` column of the table;
-3. the touched partitions' rows whose id is not in the batch, plus the batch,
-   are written back with dynamic partition overwrite. Spark writes them into
-   a staging folder of its own and replaces exactly the touched partitions
-   when the job commits, so the rows being read stay in place until then and
-   need no copy of their own. Only when a merge would leave a touched
-   partition empty (all its trips moved to other months) is the whole table
-   rewritten, from a staged copy.
-
-A merge that fails before its commit leaves the table as it was; merging the
-same batch again yields the same rows, so a failed or repeated merge is
-repaired by running it again. Staged data lives under the table's root; each
-merge writes its own staging folders and removes them when it ends.
+2. months that hold an earlier row of one of its trips (a corrected trip whose
+   date moved) are found from the id and date columns of the table, over the
+   batch's range of ids only;
+3. the touched months are written to new folders;
+4. a new version of the list is committed, naming the new folders in place of
+   the old ones.
+
+Readers follow the newest committed list, and no step changes or deletes a file
+that an earlier list names. A merge that stops anywhere before step 4 leaves the
+table as it was; merging the same batch again yields the same rows. One merge
+runs at a time. Folders that the current list no longer names can be removed by
+a retention policy.
 """
 
 from __future__ import annotations
@@ -29,99 +26,65 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from basketlens.plans.quality import TRIP_COLUMNS
+from basketlens.plans.quality import TRIP_COLUMNS, dedupe_trips
 from basketlens.sources.schemas import TRIPS
+from basketlens.sources.store import child_folders, read_latest, replace_table, write_version
 
-TRIP_KEY = ["trip_id"]
-PARTITION = "trip_month"
-STORED = T.StructType(TRIPS.fields + [T.StructField(PARTITION, T.StringType())])
-
-
-def _table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _stage(df: DataFrame, root: str, label: str, made: list[str]) -> DataFrame:
-    path = f"{root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex}"
-    made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _remove(spark: SparkSession, paths: list[str]) -> None:
-    """Delete the staging folders this merge wrote."""
-    jvm = spark.sparkContext._jvm
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-
-
-def _in_months(months: set) -> F.Column:
-    """True for rows of the given partitions; ``None`` stands for the NULL month."""
-    named = sorted(m for m in months if m is not None)
-    test = F.col(PARTITION).isin(*named) if named else F.lit(False)
-    if None in months:
-        test = test | F.col(PARTITION).isNull()
-    return F.coalesce(test, F.lit(False))
-
-
-def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "trips") -> str:
-    """Merge ``batch`` into table ``name`` under ``root``; returns the table's folder."""
-    path = _table_path(root, name)
-    made: list[str] = []
-    try:
-        incoming = _stage(batch.select(*TRIP_COLUMNS).dropDuplicates(TRIP_KEY)
-                          .withColumn(PARTITION, F.date_format("trip_date", "yyyy-MM")),
-                          root, f"{name}-batch", made)
-        if not _exists(spark, path):
-            _write_partitions(incoming, path)
-            return path
-        table = spark.read.schema(STORED).parquet(path)
-        # the batch's months and the months its trips move out of, one row per
-        # month: bounded by the calendar, not by the data
-        arriving = incoming.select(F.col(PARTITION).alias("month"), F.lit(False).alias("moved"))
-        leaving = (table.select("trip_id", F.col(PARTITION).alias("month"))
-                   .join(incoming.select("trip_id", F.col(PARTITION).alias("new_month")),
-                         "trip_id")
-                   .where(~F.col("month").eqNullSafe(F.col("new_month")))
-                   .select("month", F.lit(True).alias("moved")))
-        found = arriving.unionByName(leaving).distinct().collect()
-        months = {r.month for r in found if not r.moved}
-        moved_out = {r.month for r in found if r.moved} - months
-        touched = _in_months(months | moved_out)
-        kept = table.where(touched).join(incoming.select(*TRIP_KEY), TRIP_KEY, "left_anti")
-        merged = kept.unionByName(incoming)
-        emptied = moved_out - {r[0] for r in merged.select(PARTITION).distinct().collect()} \
-            if moved_out else set()
-        if not emptied:
-            _write_partitions(merged, path)
-        else:
-            # a dynamic overwrite leaves a partition without new rows as it is:
-            # rewrite the whole table once from a staged copy instead
-            whole = _stage(table.where(~touched).unionByName(merged), root, f"{name}-whole",
-                           made)
-            whole.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return path
-    finally:
-        _remove(spark, made)
+MONTH = "trip_month"
+UNDATED = "undated"
+MONTH_LIST = "month string, folder string"
+
+
+def _months(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Folder below ``root`` of each month; one entry per calendar month."""
+    listed = read_latest(spark, root, name, schema=MONTH_LIST)
+    return {} if listed is None else {r.month: r.folder for r in listed.collect()}
+
+
+def _read_months(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], TRIPS)
+    return spark.read.schema(TRIPS).parquet(*(f"{root}/{f}" for f in sorted(folders)))
+
+
+def _month():
+    return F.coalesce(F.date_format("trip_date", "yyyy-MM"), F.lit(UNDATED))
+
+
+def _write_months(trips: DataFrame, root: str, folder: str) -> dict[str, str]:
+    """Write ``trips`` by month; a month's rows are gathered into files of even size."""
+    (trips.withColumn(MONTH, _month()).hint("rebalance", MONTH)
+     .write.partitionBy(MONTH).parquet(f"{root}/{folder}"))
+    return {child.removeprefix(f"{MONTH}="): f"{folder}/{child}"
+            for child in child_folders(trips.sparkSession, f"{root}/{folder}")
+            if child.startswith(f"{MONTH}=")}
+
+
+def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "trips") -> None:
+    """Merge ``batch`` into table ``name`` under ``root``."""
+    root = root.rstrip("/")
+    incoming = replace_table(dedupe_trips(batch), root, f"{name}_batches")
+    arriving = incoming.groupBy(_month().alias("month")).agg(
+        F.min("trip_id").alias("low"), F.max("trip_id").alias("high")).collect()
+    if not arriving:
+        return
+    months = _months(spark, root, name)
+    ids = incoming.select("trip_id")
+    stored = _read_months(spark, root, list(months.values())).where(
+        F.col("trip_id").between(min(r.low for r in arriving), max(r.high for r in arriving)))
+    leaving = (stored.select("trip_id", _month().alias("month")).join(ids, "trip_id", "left_semi")
+               .select("month").distinct().collect())
+    touched = {r.month for r in arriving} | {r.month for r in leaving}
+    kept = _read_months(spark, root, [f for m, f in months.items() if m in touched]) \
+        .join(ids, "trip_id", "left_anti")
+    written = _write_months(kept.select(*TRIP_COLUMNS).unionByName(incoming), root,
+                            f"{name}_months/{uuid.uuid4().hex}")
+    current = {m: f for m, f in months.items() if m not in touched} | written
+    write_version(spark.createDataFrame(sorted(current.items()), MONTH_LIST).coalesce(1), root, name)
 
 
 def read_trips_table(spark: SparkSession, root: str, name: str = "trips") -> DataFrame:
     """The merged trips table (empty before the first merge)."""
-    path = _table_path(root, name)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], TRIPS)
-    return spark.read.schema(STORED).parquet(path).select(*TRIP_COLUMNS)
+    root = root.rstrip("/")
+    return _read_months(spark, root, list(_months(spark, root, name).values()))

@@ -112,6 +112,26 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> dict[str,
     return found
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in order; none if it is missing."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt under ``folder`` whose write finished, or None.
+
+    Each attempt writes into a sub-folder of its own, so looking up one part
+    costs one small listing, however many other parts its table has.
+    """
+    for name in child_folders(spark, folder):
+        if is_committed(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
 def attempt_path(path: str, prefix: str, key: str) -> str:
     """A fresh folder for one attempt at writing part ``key`` under ``path``."""
     return f"{path.rstrip('/')}/{prefix}{key}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from basketlens.plans import upsert
 from basketlens.plans.upsert import read_trips_table, upsert_trips
 from basketlens.sources.schemas import TRIPS
 
@@ -56,3 +60,33 @@ def test_corrected_trip_moving_month_leaves_one_row(spark, scratch):
     rows = _bag(read_trips_table(spark, scratch))
     assert [r[0] for r in rows] == [1, 2, 3]
     assert rows[0][2] == D(2004, 3, 1) and rows[2][2] == D(2004, 5, 5)
+
+
+def test_month_emptied_by_a_correction_disappears(spark, scratch):
+    upsert_trips(spark, spark.createDataFrame(BATCH_1, TRIPS), scratch)
+    moved = [(1, 10, D(2004, 2, 1), 7, 1, "100", M("1.00")),
+             (2, 10, D(2004, 2, 2), 7, 1, "100", M("2.00"))]
+    upsert_trips(spark, spark.createDataFrame(moved, TRIPS), scratch)
+    assert _bag(read_trips_table(spark, scratch)) == moved
+
+
+@pytest.mark.parametrize("month", [1, 2])
+def test_merge_that_fails_while_writing_leaves_the_table(spark, scratch, monkeypatch, month):
+    """The second case also moves every stored trip out of its month."""
+    upsert_trips(spark, spark.createDataFrame(BATCH_1, TRIPS), scratch)
+    before = _bag(read_trips_table(spark, scratch))
+    batch = spark.createDataFrame([(1, 10, D(2004, month, 9), 7, 1, "100", M("5.00")),
+                                   (2, 10, D(2004, month, 9), 7, 1, "100", M("6.00"))], TRIPS)
+    write = upsert._write_months
+
+    def failing(trips, *where):
+        stop = F.when(F.col("trip_id") == 2, F.raise_error(F.lit("stopped")).cast("int"))
+        return write(trips.withColumn("retailer", stop.otherwise(F.col("retailer"))), *where)
+
+    monkeypatch.setattr(upsert, "_write_months", failing)
+    with pytest.raises(Exception, match="stopped"):
+        upsert_trips(spark, batch, scratch)
+    assert _bag(read_trips_table(spark, scratch)) == before
+    monkeypatch.undo()
+    upsert_trips(spark, batch, scratch)
+    assert _bag(read_trips_table(spark, scratch)) == _bag(batch)
