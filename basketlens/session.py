@@ -6,6 +6,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Streaming state on local disk, checkpointed as the changes of each micro-batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -29,9 +35,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .config(map=STATE_SETTINGS)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -52,6 +56,7 @@ def output_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             root = None
+    root = root or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):

@@ -12,11 +12,13 @@ number of keys.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.merge import latest_per_key
-from basketlens.sources.store import attempt_path, committed_children
+from basketlens.sources.store import child_folders, committed_attempt
 
 BATCH_PREFIX = "batch-"
 SNAPSHOT_PREFIX = "snapshot-"
@@ -37,32 +39,42 @@ class ChangeLog:
         self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        key = _batch_key(batch_id)
         spark = changed.sparkSession
-        if key not in committed_children(spark, self.path, BATCH_PREFIX):
+        folder = _part_folder(self.path, BATCH_PREFIX, batch_id)
+        if committed_attempt(spark, folder) is None:
             (changed.withColumn(VERSION, F.lit(batch_id).cast("long"))
-             .write.mode("errorifexists").parquet(attempt_path(self.path, BATCH_PREFIX, key)))
+             .write.parquet(f"{folder}/{uuid.uuid4().hex}"))
         if self.keys and self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact_change_log(spark, self.path, self.keys)
 
 
-def _batch_key(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def _part_folder(path: str, prefix: str, batch_id: int) -> str:
+    return f"{path}/{prefix}{batch_id:012d}"
+
 
+def _live_folders(spark: SparkSession, path: str) -> tuple[str | None, dict[int, str]]:
+    """The newest committed snapshot, and the committed batches after it by batch id.
 
-def _live_folders(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
-    """The newest committed snapshot and the committed batches after it."""
-    snapshots = committed_children(spark, path, SNAPSHOT_PREFIX)
-    newest = max(snapshots) if snapshots else None
-    batches = committed_children(spark, path, BATCH_PREFIX)
-    after = [batches[k] for k in sorted(batches) if newest is None or k > newest]
-    return (snapshots[newest] if newest else None), after
+    Batches that the snapshot covers are told by their names and not opened.
+    """
+    path = path.rstrip("/")
+    names = child_folders(spark, path)
+    snapshot, covered = None, -1
+    for name in reversed([n for n in names if n.startswith(SNAPSHOT_PREFIX)]):
+        snapshot = committed_attempt(spark, f"{path}/{name}")
+        if snapshot:
+            covered = int(name.removeprefix(SNAPSHOT_PREFIX))
+            break
+    later = [int(n.removeprefix(BATCH_PREFIX)) for n in names if n.startswith(BATCH_PREFIX)]
+    attempts = {i: committed_attempt(spark, _part_folder(path, BATCH_PREFIX, i))
+                for i in later if i > covered}
+    return snapshot, {i: folder for i, folder in attempts.items() if folder}
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The committed rows still needed: the newest snapshot and later batches."""
     snapshot, batches = _live_folders(spark, path)
-    folders = ([snapshot] if snapshot else []) + batches
+    folders = ([snapshot] if snapshot else []) + list(batches.values())
     return spark.read.parquet(*folders) if folders else None
 
 
@@ -80,12 +92,10 @@ def compact_change_log(spark: SparkSession, path: str, keys: list[str]) -> None:
     way is ignored and the log reads as before. Covered batch folders are left
     in place for the operator's retention policy.
     """
-    snapshot, batches = _live_folders(spark, path)
+    _, batches = _live_folders(spark, path)
     if not batches:
         return
-    last = max(committed_children(spark, path, BATCH_PREFIX))
-    if last in committed_children(spark, path, SNAPSHOT_PREFIX):
-        return
+    last = max(batches)
     current = current_values(spark, path, keys)
-    (current.withColumn(VERSION, F.lit(int(last)).cast("long"))
-     .write.mode("errorifexists").parquet(attempt_path(path, SNAPSHOT_PREFIX, last)))
+    (current.withColumn(VERSION, F.lit(last).cast("long"))
+     .write.parquet(f"{_part_folder(path.rstrip('/'), SNAPSHOT_PREFIX, last)}/{uuid.uuid4().hex}"))
