@@ -9,8 +9,10 @@ the early period (the window's first 13 weeks by default) plus demographics:
 * ``days_since_last``: days from the last early trip to the cutoff (the whole
   early period when there was none), the classic recency signal;
 * ``first_day``: days from the window start to the first early trip;
-* household size, income code, and race, Hispanic-origin and residence codes
-  as one-hot indicators (missing demographics get their own indicator).
+* units bought early, and the parts of early lines with a coupon and on a deal;
+* household size and income code (a missing one counts as the panel's middle
+  value and is flagged), and race, Hispanic-origin and residence codes as
+  one-hot indicators (a missing code gets its own indicator).
 
 A household without any trip in the early period is already in a gap that
 started at the window start, so its answer is known, not predicted: it is
@@ -25,6 +27,7 @@ and accuracy on the held-out side.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -34,7 +37,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import WINDOW_END, WINDOW_START
+from basketlens.functions.columns import WINDOW_END, WINDOW_START, ratio
 from basketlens.plans.cadence import GAP_DAYS, shopping_gaps
 from basketlens.plans.quality import dedupe_households, dedupe_trips
 from basketlens.session import output_root
@@ -43,8 +46,10 @@ from basketlens.sources.tables import read_table
 
 EARLY_DAYS = 91
 HELD_OUT_PERCENT = 20
+MAX_ITERATIONS = 500
 NUMERIC = ["early_trips", "early_days", "early_spend", "early_retailers", "days_since_last",
-           "first_day", "hh_size", "hh_income"]
+           "first_day", "early_units", "coupon_share", "deal_share", "hh_size", "hh_income",
+           "no_size", "no_income"]
 CODED = ["hh_race", "hh_is_latinx", "hh_residence_type"]
 
 
@@ -57,8 +62,23 @@ def lapse_labels(trips: DataFrame, start: dt.date = WINDOW_START, end: dt.date =
             .select("hh_id", F.coalesce("lapsed", F.lit(0.0)).alias("lapsed")))
 
 
-def early_features(trips: DataFrame, households: DataFrame, start: dt.date = WINDOW_START,
-                   early_days: int = EARLY_DAYS) -> DataFrame:
+def early_baskets(early: DataFrame, purchases: DataFrame) -> DataFrame:
+    """``hh_id, early_units, coupon_share, deal_share`` from the lines of ``early`` trips.
+
+    Lines are summed per trip inside each map task before they meet the trips.
+    """
+    per_trip = purchases.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        F.count_if(F.col("coupon_value") != 0).alias("coupons"),
+        F.count_if(F.col("deal_flag") != 0).alias("deals"))
+    return (per_trip.join(early.select("trip_id", "hh_id"), "trip_id").groupBy("hh_id")
+            .agg(F.sum("units").alias("early_units"),
+                 ratio(F.sum("coupons"), F.sum("lines")).alias("coupon_share"),
+                 ratio(F.sum("deals"), F.sum("lines")).alias("deal_share")))
+
+
+def early_features(trips: DataFrame, households: DataFrame, purchases: DataFrame,
+                   start: dt.date = WINDOW_START, early_days: int = EARLY_DAYS) -> DataFrame:
     """``hh_id`` plus ``NUMERIC`` and ``CODED`` columns for every household with a trip row."""
     cutoff = start + dt.timedelta(days=early_days - 1)
     unique = dedupe_trips(trips.where(F.col("hh_id").isNotNull()))
@@ -72,14 +92,18 @@ def early_features(trips: DataFrame, households: DataFrame, start: dt.date = WIN
         F.datediff(F.min("trip_date"), F.lit(start)).alias("first_day"))
     people = dedupe_households(households).select("hh_id", "hh_size", "hh_income", *CODED)
     shoppers = unique.select("hh_id").distinct()
-    joined = shoppers.join(behaviour, "hh_id", "left").join(people, "hh_id", "left")
+    joined = shoppers.join(behaviour, "hh_id", "left").join(
+        early_baskets(early, purchases), "hh_id", "left").join(people, "hh_id", "left")
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-              for c in ("early_trips", "early_days", "early_spend", "early_retailers")]
+              for c in ("early_trips", "early_days", "early_spend", "early_retailers", "early_units",
+                        "coupon_share", "deal_share")]
     filled += [F.coalesce(F.col(c).cast("double"), F.lit(float(early_days))).alias(c)
                for c in ("days_since_last", "first_day")]
-    # missing size or income: the column's typical middle value, flagged below
+    # missing size or income: the column's typical middle value, and a flag
     filled += [F.coalesce(F.col("hh_size").cast("double"), F.lit(2.0)).alias("hh_size"),
-               F.coalesce(F.col("hh_income").cast("double"), F.lit(16.0)).alias("hh_income")]
+               F.coalesce(F.col("hh_income").cast("double"), F.lit(16.0)).alias("hh_income"),
+               F.col("hh_size").isNull().cast("double").alias("no_size"),
+               F.col("hh_income").isNull().cast("double").alias("no_income")]
     coded = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CODED]
     return joined.select("hh_id", *filled, *coded)
 
@@ -102,9 +126,11 @@ def predict_lapses(features: DataFrame, labels: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["_scaled", *(f"_{c}_onehot" for c in CODED)],
                         outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="lapsed", regParam=0.01,
-                           maxIter=100),
+                           maxIter=MAX_ITERATIONS),
     ])
     model = pipeline.fit(active.where(~F.col("held_out")))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the lapse model still moved after {MAX_ITERATIONS} iterations")
     columns = ["hh_id", "early_active", "held_out", F.col("lapsed").cast("int").alias("lapsed")]
     scored = model.transform(active).select(
         *columns, vector_to_array("probability")[1].alias("probability"),
@@ -141,7 +167,8 @@ def lapse_prediction_job(spark: SparkSession, folder: str, out: str | None = Non
     """
     trips = read_table(spark, folder, "trips")
     root = out or output_root(spark)
-    features = replace_table(early_features(trips, read_table(spark, folder, "households")),
+    features = replace_table(early_features(trips, read_table(spark, folder, "households"),
+                                            read_table(spark, folder, "purchases")),
                              root, "lapse_features")
     labels = replace_table(lapse_labels(trips), root, "lapse_labels")
     return predict_lapses(features, labels)

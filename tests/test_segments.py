@@ -11,7 +11,8 @@ import pytest
 
 from basketlens.plans.segments import (PROFILE_COLUMNS, household_profiles, segment_households,
                                        segment_summary)
-from basketlens.sources.schemas import PRODUCTS, PURCHASES, TRIPS
+from basketlens.sources.schemas import HOUSEHOLDS, PRODUCTS, PURCHASES, TRIPS
+from basketlens.sources.tables import read_table
 
 D = dt.date
 M = Decimal
@@ -75,9 +76,12 @@ def _direct(trips):
 
 def test_profiles_match_direct_computation(spark):
     trips, lines, products = _made_up_panel()
+    # made up: household 1 has four members and is stored twice, 2 has two, 3 has no record
+    households = [(1, 1, 1, "10001", "NY", 12, 4, 1)] * 2 + [(2, 1, 1, "10001", "NY", 12, 2, 1)]
     got = household_profiles(spark.createDataFrame(trips, TRIPS),
                              spark.createDataFrame(lines, PURCHASES),
-                             spark.createDataFrame(products, PRODUCTS))
+                             spark.createDataFrame(products, PRODUCTS),
+                             spark.createDataFrame(households, HOUSEHOLDS))
     rows = {r.hh_id: r.asDict() for r in got.collect()}
     expected = _direct(trips)
     assert set(rows) == set(expected) == {1, 2, 3}
@@ -86,17 +90,27 @@ def test_profiles_match_direct_computation(spark):
             assert rows[hh][column] == pytest.approx(value), (hh, column)
     assert rows[1]["private_label_share"] == pytest.approx(0.75)
     assert rows[2]["private_label_share"] == 0.0
+    assert [rows[hh]["spend_per_person"] for hh in (1, 2, 3)] == pytest.approx(
+        [rows[1]["yearly_spend"] / 4, rows[2]["yearly_spend"] / 2, rows[3]["yearly_spend"] / 3])
 
 
 def test_segments_separate_planted_groups(spark):
     # made-up profiles: two tight groups far apart in every column
-    loyal = [(i, 0.95, 0.99, 1.0, 1.0, 0.1, 0.3, 8.0, 5000.0) for i in range(40)]
-    spread = [(100 + i, 0.3, 0.55, 6.0, 0.5, 1.5, 0.05, 1.5, 300.0) for i in range(40)]
+    loyal = [(i, 0.95, 0.99, 1.0, 1.0, 0.1, 0.3, 8.0, 5000.0, 2500.0) for i in range(40)]
+    spread = [(100 + i, 0.3, 0.55, 6.0, 0.5, 1.5, 0.05, 1.5, 300.0, 100.0) for i in range(40)]
     profiles = spark.createDataFrame(loyal + spread, ["hh_id", *PROFILE_COLUMNS])
     got = {r.hh_id: r.segment for r in segment_households(profiles, k=2).collect()}
     assert len({got[i] for i in range(40)}) == 1
     assert len({got[100 + i] for i in range(40)}) == 1
-    assert got[0] != got[100]
+    assert (got[0], got[100]) == (1, 0)
+
+
+def test_partitioning_does_not_change_segments(spark, sf001):
+    profiles = household_profiles(*(read_table(spark, sf001, name) for name in (
+        "trips", "purchases", "products", "households"))).cache()
+    first, second = ({r.hh_id: r.segment for r in segment_households(profiles.repartition(n))
+                      .collect()} for n in (3, 7))
+    assert first == second and len(set(first.values())) > 1
 
 
 def test_segment_summary_matches_direct_means(spark):
