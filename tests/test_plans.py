@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 MODULES = ["profile", "cadence", "loyalty", "cohorts", "private_label", "quality", "summary",
-           "segments", "lapse"]
+           "segments", "lapse", "lines", "loyalist_mix", "report"]
 FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython"}
 
