@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import ratio
 from basketlens.operators.dedupe import one_per_key
 from basketlens.plans import loyalty
+from basketlens.session import output_root
+from basketlens.sources.store import replace_table
 from basketlens.sources.tables import read_table
 
 HOUSEHOLD_COLUMNS = ["hh_id", "hh_race", "hh_is_latinx", "hh_zip_code", "hh_state",
@@ -98,12 +100,18 @@ def _households(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "households")
 
 
-def cohort_households_single_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_households(_single(spark, folder), _households(spark, folder))
+def cohort_households_single_job(spark: SparkSession, folder: str,
+                               out: str | None = None) -> DataFrame:
+    """Store the members once; finding their records and their absence both read them."""
+    members = replace_table(_single(spark, folder), out or output_root(spark), "cohort_members")
+    return cohort_households(members, _households(spark, folder))
 
 
-def cohort_households_top2_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_households(_top2(spark, folder), _households(spark, folder))
+def cohort_households_top2_job(spark: SparkSession, folder: str,
+                               out: str | None = None) -> DataFrame:
+    """Store the members once; finding their records and their absence both read them."""
+    members = replace_table(_top2(spark, folder), out or output_root(spark), "cohort_members")
+    return cohort_households(members, _households(spark, folder))
 
 
 def cohort_by_race_single_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,14 +242,17 @@ def retailer_switching(trips: DataFrame) -> DataFrame:
         F.max_by("retailer", "month").alias("last_retailer"))
 
 
-def monthly_shoppers(trips: DataFrame, periods: int = PERIODS) -> DataFrame:
+def monthly_shoppers(trips: DataFrame, periods: int = PERIODS,
+                     spend: DataFrame | None = None) -> DataFrame:
     """``hh_id, n_months`` of households with trips in exactly ``periods`` months.
 
     Months are counted as bits of one integer per household, an aggregate
-    that combines inside each map task before the shuffle.
+    that combines inside each map task before the shuffle. Pass a stored
+    ``retailer_spend`` to count from it instead of reading the trips again.
     """
-    months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month(trip_date))")))
-    return (trips.where(F.col("hh_id").isNotNull() & F.col("trip_date").isNotNull())
+    visits = trips.select("hh_id", month_of("trip_date").alias("month")) if spend is None else spend
+    months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month)")))
+    return (visits.where(F.col("hh_id").isNotNull() & F.col("month").isNotNull())
             .groupBy("hh_id").agg(months.cast("bigint").alias("n_months"))
             .where(F.col("n_months") == periods))
 
@@ -261,8 +264,8 @@ def loyalty_rate(trips: DataFrame, share=SHARE, periods: int = PERIODS,
     Rows ``single`` (single-retailer loyalists) and ``top2`` (the whole cohort).
     Pass a stored ``retailer_spend`` to count from it instead of recomputing.
     """
-    monthly = monthly_shoppers(trips, periods).select("hh_id")
     rs = retailer_spend(trips) if spend is None else spend
+    monthly = monthly_shoppers(trips, periods, rs).select("hh_id")
     groups = {
         "single": single_retailer_loyalists(trips, share, periods, rs).select("hh_id").distinct(),
         "top2": loyalist_cohort(trips, share, periods, rs),

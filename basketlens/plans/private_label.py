@@ -58,15 +58,18 @@ def _private_label_ids(products: DataFrame, brand: str) -> DataFrame:
 
 def _monthly_share(trips: DataFrame, purchases: DataFrame, products: DataFrame, brand: str,
                    measure: str) -> DataFrame:
-    """Private-label ``measure`` over all ``measure`` per month of the trip."""
-    visits = trip_copies(trips).select("trip_id", "month", "copies")
-    per_product = (purchases.select("trip_id", "prod_id", measure).join(visits, "trip_id")
-                   .groupBy("month", "prod_id")
-                   .agg(F.sum(F.col(measure) * F.col("copies")).alias("amount")))
-    labelled = per_product.join(_private_label_ids(products, brand), "prod_id", "left")
-    per_month = labelled.groupBy("month").agg(
-        F.sum(F.when(F.col("private_label"), F.col("amount"))).alias("pl"),
-        F.sum("amount").alias("all"))
+    """Private-label ``measure`` over all ``measure`` per month of the trip.
+
+    Lines are marked where they are read, or split by adaptive execution when
+    one product has many, then summed per trip; only those sums meet the trips.
+    """
+    marked = purchases.select("trip_id", "prod_id", measure).join(
+        _private_label_ids(products, brand), "prod_id", "left")
+    per_trip = marked.groupBy("trip_id").agg(
+        F.sum(F.when(F.col("private_label"), F.col(measure))).alias("pl"),
+        F.sum(measure).alias("all"))
+    per_month = (per_trip.join(trip_copies(trips), "trip_id").groupBy("month")
+                 .agg(*(F.sum(F.col(c) * F.col("copies")).alias(c) for c in ("pl", "all"))))
     return per_month.where(F.col("pl").isNotNull()).select("month", ratio("pl", "all").alias("share"))
 
 

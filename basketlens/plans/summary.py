@@ -25,7 +25,7 @@ def loyalty_summary(trips: DataFrame, spend: DataFrame | None = None,
     members = loyalty.loyalist_cohort(trips, spend=rs, concentrated=cs) if cohort is None else cohort
     every_month = F.col("n_months") == loyalty.PERIODS
     parts = [
-        loyalty.monthly_shoppers(trips).agg(F.count("*").alias("n_monthly_shoppers")),
+        loyalty.monthly_shoppers(trips, spend=rs).agg(F.count("*").alias("n_monthly_shoppers")),
         cadence.lapsed_household_count(trips).withColumnRenamed("n_households", "n_lapsed"),
         loyalty.single_retailer_loyalists(trips, spend=rs)
         .agg(F.count_distinct("hh_id").alias("n_single")),
