@@ -197,7 +197,9 @@ def basket_rules(baskets: DataFrame, min_support=MIN_SUPPORT,
     total = baskets.count()
     least = max(math.ceil(Decimal(str(min_support)) * total), 1)
     # half a basket below the limit, so that rounding cannot move it
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1)).fit(baskets)
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1),
+                     numPartitions=tasks).fit(baskets)
     sets = found.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").alias("n_baskets"))
     rules = (sets.where(F.size("items") > 1)

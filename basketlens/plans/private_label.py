@@ -243,7 +243,7 @@ def grocery_spend_by_income_job(spark: SparkSession, folder: str, out: str | Non
     result = replace_table(grocery_spend_by_income(
         *_tables(spark, folder, "households", "trips", "purchases", "products")),
         root, "grocery_spend_by_income")
-    export_csv(result, root, "grocery_spend_by_income_csv")
+    export_csv(result.orderBy("month", "income_group"), root, "grocery_spend_by_income_csv")
     return result
 
 

@@ -81,7 +81,9 @@ def upsert_trips(spark: SparkSession, batch: DataFrame, root: str, name: str = "
     written = _write_months(kept.select(*TRIP_COLUMNS).unionByName(incoming), root,
                             f"{name}_months/{uuid.uuid4().hex}")
     current = {m: f for m, f in months.items() if m not in touched} | written
-    write_version(spark.createDataFrame(sorted(current.items()), MONTH_LIST).coalesce(1), root, name)
+    listed = F.array(*(F.struct(F.lit(m).alias("month"), F.lit(f).alias("folder"))
+                       for m, f in sorted(current.items())))
+    write_version(spark.range(1).select(F.inline(listed)), root, name)
 
 
 def read_trips_table(spark: SparkSession, root: str, name: str = "trips") -> DataFrame:
