@@ -200,8 +200,10 @@ def basket_rules(baskets: DataFrame, min_support=MIN_SUPPORT,
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1),
                      numPartitions=tasks).fit(baskets)
-    sets = found.freqItemsets.select(F.array_sort("items").alias("items"),
-                                     F.col("freq").alias("n_baskets"))
+    # stored, as each later use would mine the baskets again
+    sets = replace_table(found.freqItemsets.select(F.array_sort("items").alias("items"),
+                                                   F.col("freq").alias("n_baskets")),
+                         output_root(baskets.sparkSession), "frequent_modules")
     rules = (sets.where(F.size("items") > 1)
              .select("items", "n_baskets", F.explode("items").alias("consequent"))
              .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))
