@@ -20,6 +20,8 @@ FORMS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Windows of a token that are slid over in one go; a longer token is measured stretch by stretch.
+STRETCH = 256
 #: Character classes in order, the pattern of their tokens and the least entropy in bits.
 CLASSES = {"hex": (r"^[0-9a-fA-F]+$", 3.0), "upper": (r"^[A-Z0-9]+$", 3.5), "mixed": (r"^.+$", 3.7)}
 #: Tokens that are no secrets however random they look: words, numbers, identifiers, paths and examples.
@@ -78,10 +80,17 @@ def highest_entropy(token: str) -> str:
     return f"(log2({WINDOW}) - {least} / {WINDOW})"
 
 
+def highest_entropy_of_any_length(token: str) -> str:
+    """SQL for the same over stretches that share all but one window's characters, in time linear in their number."""
+    stretches = (f"transform(sequence(1, length({token}) - {WINDOW - 1}, {STRETCH}), "
+                 f"p -> substring({token}, p, {STRETCH + WINDOW - 1}))")
+    return f"array_max(transform({stretches}, part -> {highest_entropy('part')}))"
+
+
 def _is_secret(token: str) -> str:
     allowed = " or ".join(f"rlike({token}, r'{p}')" for p in ALLOWED)
     limit = " ".join(f"when rlike({token}, r'{p}') then {x}" for p, x in CLASSES.values())
-    return f"case when {allowed} then false else {highest_entropy(token)} >= case {limit} end end"
+    return f"case when {allowed} then false else {highest_entropy_of_any_length(token)} >= case {limit} end end"
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -96,8 +105,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = marked.withColumn("known", F.concat(*[_located(p, k, g, n) for k, (p, g, n) in enumerate(FORMS.values())]))
     likely = known.withColumn("likely", _located(CANDIDATE, len(FORMS), 0, WINDOW))
-    found = F.expr(f"""filter(likely, x -> not exists(known, k -> k.start < x.stop and x.start < k.stop)
-                       and {_is_secret("substring(text, x.start + 1, x.stop - x.start)")})""")
+    # Each token is cut out of the text once, however often the measure looks at it.
+    tokens = """transform(filter(likely, x -> not exists(known, k -> k.start < x.stop and x.start < k.stop)),
+                x -> struct(x as span, substring(text, x.start + 1, x.stop - x.start) as token))"""
+    found = F.expr(f"transform(filter({tokens}, y -> {_is_secret('y.token')}), y -> y.span)")
     names = F.array(*[F.lit(k) for k in [*FORMS, "entropy"]])
     spans = F.transform(F.array_sort(F.concat("known", found)), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("kind")))

@@ -72,12 +72,12 @@ def _matches(label: str, counts: dict[str, int], total: int) -> str:
     voters = sorted(set(words), key=lambda w: (-rarity[w], w))[:VOTERS]
     postings = [(w, k) for k, w in enumerate(words) if w in voters]
     votes = ", ".join(f"transform(filter(places, p -> p.word = '{w}'), p -> p.place - {k})" for w, k in postings)
-    agreed = (f"filter(map_entries(aggregate(flatten(array({votes})), cast(map() as map<int,int>), (m, s) -> "
-              f"map_concat(map_filter(m, (k, v) -> k <> s), map(s, coalesce(m[s], 0) + 1)))), "
-              f"e -> e.value >= {min(2, len(voters))})")
-    passage = f"concat(' ', array_join(slice(words, greatest(e.key, 0) + 1, {len(words)}), ' '), ' ')"
+    # In sorted order, a place that two words vote for stands twice in a row.
+    agreed = (f"flatten(transform(array(sort_array(flatten(array({votes})))), "
+              f"s -> filter(s, (e, i) -> e = get(s, i - 1))))")
+    passage = f"concat(' ', array_join(slice(words, greatest(e, 0) + 1, {len(words)}), ' '), ' ')"
     verified = " and ".join(f"contains({passage}, ' {p} ')" for p in phrases)
-    share = " + ".join(f"if(get(words, e.key + {k}) = '{w}', 1, 0)" for k, w in enumerate(words))
+    share = " + ".join(f"if(get(words, e + {k}) = '{w}', 1, 0)" for k, w in enumerate(words))
     return (f"case when arrays_overlap(transform(places, p -> p.word), {_quoted(voters)}) then coalesce(array_max("
             f"transform(filter({agreed}, e -> {verified}), e -> double({share}) / {len(words)})), 0d) else 0d end")
 
