@@ -27,9 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group tied by five-word overlaps of 0.8 or more, the document with the smallest id."""
+    """Of each group tied by five-word overlaps of 0.8 or more, the document with the smallest id.
+
+    A row that is repeated as a whole stays once. The join has already dealt the rows by id, so
+    that takes no further shuffle.
+    """
     copies = overlap_join(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
