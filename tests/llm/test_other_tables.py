@@ -103,3 +103,22 @@ def test_pieces_restore_the_tokens(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((p for p in pieces if p.doc_id == doc_id and p.doc_tokens == len(ids)), key=lambda p: p.start)
         assert b"".join(p.ids for p in own) == np.array(ids, "<u4").tobytes()
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").count() == 0
+    assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert speaker_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_near_duplicate_stage_keeps_one_row(spark):
+    """Near copies and rows repeated as a whole stay once; odd rows stay."""
+    from corpus_pipeline import keep_one_of_each
+
+    words = [f"word{k}" for k in range(80)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "other"])), (1, " ".join(words)), (3, "alone"), (4, None), (5, "")]
+    kept = keep_one_of_each(spark, spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string"), "")
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
