@@ -3,9 +3,9 @@
 A seed is the hash of a window of words with some positions left out. Three
 masks together leave out every position once, so a window with one replaced
 word still meets its original under the mask that ignores that word. Seeds of
-all benchmark windows are joined with those of the documents. Each hit confirms
-the words its mask looks at; hits on one alignment are united, and an overlap
-counts once enough words are confirmed. Texts are never shuffled: only hits are.
+all benchmark windows are joined with those of all document windows. Each hit
+gives an alignment of an item with a document. Along it, all words of the two
+are compared, and an overlap counts once enough of them agree.
 """
 
 from __future__ import annotations
@@ -13,14 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.session import output_root
+from basketlens.sources.store import replace_table
+
 #: Words of a window.
 SPAN = 9
 #: Positions of a window that each mask compares.
 MASKS = ((1, 2, 4, 5, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 3, 4, 6, 7))
-#: Documents take every second window; benchmark items take all.
-STEP = 2
+#: Words of a window that must agree along an alignment; any others may differ.
+LEAST_AGREEING = 6
 #: Benchmark seeds that are sent to every executor at most (about 50 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
+#: Documents whose alignments are sent to every executor at most, so that texts stay in place; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 1_000_000
 
 _APART = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
@@ -31,13 +36,16 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
-def _seeds(rows: DataFrame, key: str, step: int) -> DataFrame:
-    """One row for each window and mask: the key, where the window begins, the mask and its hash."""
-    hashed = rows.select(key, F.transform(plain_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    seeds = ", ".join(f"struct(i as place, {m} as mask, xxhash64({m}, {', '.join(f'words[i + {k}]' for k in mask)}) as seed)"
-                      for m, mask in enumerate(MASKS))
-    windows = f"flatten(transform(sequence(0, size(words) - {SPAN}, {step}), i -> array({seeds})))"
-    return hashed.where(F.size("words") >= SPAN).select(key, F.expr(f"inline({windows})"))
+def _hashed_words(text: Column) -> Column:
+    return F.transform(plain_words(text), lambda w: F.xxhash64(w))
+
+
+def _seeds(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for each window and mask of ``words``: the keys, where the window begins and its hash."""
+    places = F.expr(f"if(size(words) >= {SPAN}, sequence(0, size(words) - {SPAN}), cast(array() as array<int>))")
+    seeds = ", ".join(f"xxhash64({m}, {', '.join(f'words[place + {k}]' for k in mask)})" for m, mask in enumerate(MASKS))
+    return (rows.select(*keys, "words", F.explode(places).alias("place"))
+            .select(*keys, "place", F.explode(F.expr(f"array({seeds})")).alias("seed")))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 10) -> DataFrame:
@@ -45,24 +53,40 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``n_words`` (words
-    of the item confirmed in the document, ``least_words`` at least),
+    of the item that agree with the document, ``least_words`` at least),
     ``first_word`` and ``last_word`` (where they lie in the document, from 0), the
     best alignment of each pair. Documents without such a passage aren't returned.
-    Null or empty texts, null ids and texts or items of fewer than nine words
-    match nothing.
+    Words count where six of nine in a row agree, so chance agreements far from
+    the passage don't. Null or empty texts, null ids and texts or items of fewer
+    than nine words match nothing.
     """
-    wanted = _seeds(benchmark.where("item_id is not null"), "item_id", 1).select(
-        "item_id", F.col("place").alias("item_place"), "seed").distinct()
+    items = benchmark.where("item_id is not null").select("item_id", _hashed_words(F.col("text")).alias("item_words"))
+    wanted = _seeds(items.select("item_id", F.col("item_words").alias("words"), F.size("item_words").alias("item_size")),
+                    "item_id", "item_size").withColumnRenamed("place", "item_place").distinct()
     if wanted.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
-    hits = (_seeds(docs.where("doc_id is not null"), "doc_id", STEP).join(wanted, "seed")
-            .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-            .agg(F.collect_set(F.struct("place", "mask")).alias("hits")))
-    masks = f"array({', '.join(f'array{mask}' for mask in MASKS)})"
-    confirmed = F.expr(f"array_distinct(flatten(transform(hits, h -> transform({masks}[h.mask], k -> h.place + k))))")
-    found = (hits.withColumn("confirmed", confirmed).where(F.size("confirmed") >= least_words)
-             .select("doc_id", "item_id", F.size("confirmed").alias("n_words"),
-                     F.array_min("confirmed").alias("first_word"), F.array_max("confirmed").alias("last_word")))
+    known = docs.where("doc_id is not null").select("doc_id", "text")
+    hits = (_seeds(known.select("doc_id", _hashed_words(F.col("text")).alias("words")), "doc_id").join(wanted, "seed")
+            .select("doc_id", F.struct("item_id", "item_size", (F.col("place") - F.col("item_place")).alias("shift")).alias("hit"))
+            .groupBy("doc_id").agg(F.collect_set("hit").alias("hits")))
+    hits = replace_table(hits, output_root(docs.sparkSession), "passage_alignments")
+    if hits.count() <= BROADCAST_DOCUMENTS:
+        hits = F.broadcast(hits)
+    # Only the stretch of the document that lies along the item goes on from here.
+    aligned = (known.join(hits, "doc_id").select("doc_id", _hashed_words(F.col("text")).alias("words"), "hits")
+               .select("doc_id", "words", F.inline("hits"))
+               .select("doc_id", "item_id", "shift", F.expr(
+                   "slice(words, greatest(shift, 0) + 1, item_size + least(shift, 0))").alias("part")))
+    agree = "transform(part, (w, i) -> w <=> get(item_words, i + greatest(-shift, 0)))"
+    dense = (f"filter(sequence(0, size(agree) - {SPAN}), "
+             f"i -> size(filter(slice(agree, i + 1, {SPAN}), x -> x)) >= {LEAST_AGREEING})")
+    places = (f"if(size(agree) < {SPAN}, cast(array() as array<int>), array_distinct(flatten(transform({dense}, "
+              f"i -> filter(sequence(i, i + {SPAN - 1}), k -> agree[k])))))")
+    found = (aligned.join(items, "item_id").select("doc_id", "item_id", "shift", F.expr(agree).alias("agree"))
+             .select("doc_id", "item_id", "shift", F.expr(places).alias("places")).where(F.size("places") >= least_words)
+             .select("doc_id", "item_id", F.size("places").alias("n_words"),
+                     *[(low_or_high("places") + F.greatest("shift", F.lit(0))).alias(name)
+                       for name, low_or_high in (("first_word", F.array_min), ("last_word", F.array_max))]))
     best = F.max_by(F.struct("n_words", "first_word", "last_word"), F.struct("n_words", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
