@@ -4,7 +4,8 @@ Besides assignments, access keys and long hexadecimal strings, any long token is
 a candidate. A window slides over it; as one character leaves and one enters,
 only their two counts change, which updates the window's Shannon entropy. A
 token counts as a secret if its highest entropy passes the limit of its
-character class and no rule of the allow list covers it.
+character class and no rule of the allow list covers it. Where a known form is
+part of a longer token, what lies before and after it is measured on its own.
 """
 
 from __future__ import annotations
@@ -93,6 +94,24 @@ def _is_secret(token: str) -> str:
     return f"case when {allowed} then false else {highest_entropy_of_any_length(token)} >= case {limit} end end"
 
 
+def _unknown_parts(token: str) -> str:
+    """SQL for the stretches of a token's span outside all ``known`` spans, WINDOW characters or more each.
+
+    A character that joins a stretch to a known span isn't part of it: a slash
+    in front would make any key look like a path.
+    """
+    none = "cast(array() as array<struct<start:int,stop:int>>)"
+    cut = (f"aggregate(filter(known, k -> k.start < {token}.stop and {token}.start < k.stop), "
+           f"named_struct('at', {token}.start, 'parts', {none}), (s, k) -> named_struct('at', greatest(s.at, k.stop), "
+           f"'parts', if(k.start > s.at, concat(s.parts, array(named_struct('start', s.at, 'stop', k.start))), s.parts)), "
+           f"s -> if({token}.stop > s.at, concat(s.parts, array(named_struct('start', s.at, 'stop', {token}.stop))), s.parts))")
+    joins = lambda place: f"substring(text, {place}, 1) in ('+', '/', '_', '=', '-')"
+    bare = (f"named_struct('start', p.start + if(p.start > {token}.start and {joins('p.start + 1')}, 1, 0), "
+            f"'stop', p.stop - if(p.stop < {token}.stop and {joins('p.stop')}, 1, 0))")
+    return (f"transform(transform(filter({cut}, p -> p.stop - p.start >= {WINDOW}), p -> named_struct('whole', p, 'bare', {bare})), "
+            f"p -> if(p.bare.stop - p.bare.start >= {WINDOW}, p.bare, p.whole))")
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Add ``spans`` to every row of ``docs``: start, stop and kind of each secret in ``text``.
 
@@ -103,11 +122,13 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known = marked.withColumn("known", F.concat(*[_located(p, k, g, n) for k, (p, g, n) in enumerate(FORMS.values())]))
+    forms = F.concat(*[_located(p, k, g, n) for k, (p, g, n) in enumerate(FORMS.values())])
+    known = marked.withColumn("known", F.array_sort(forms))
     likely = known.withColumn("likely", _located(CANDIDATE, len(FORMS), 0, WINDOW))
     # Each token is cut out of the text once, however often the measure looks at it.
-    tokens = """transform(filter(likely, x -> not exists(known, k -> k.start < x.stop and x.start < k.stop)),
-                x -> struct(x as span, substring(text, x.start + 1, x.stop - x.start) as token))"""
+    tokens = f"""transform(flatten(transform(likely, x -> {_unknown_parts('x')})),
+                p -> struct(struct(p.start as start, p.stop as stop, {len(FORMS)} as kind) as span,
+                            substring(text, p.start + 1, p.stop - p.start) as token))"""
     found = F.expr(f"transform(filter({tokens}, y -> {_is_secret('y.token')}), y -> y.span)")
     names = F.array(*[F.lit(k) for k in [*FORMS, "entropy"]])
     spans = F.transform(F.array_sort(F.concat("known", found)), lambda s: F.struct(
