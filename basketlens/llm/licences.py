@@ -1,15 +1,14 @@
 """Licence notices in documents, by a positional index of rare words.
 
-Every template of a notice is indexed by its words and their places. The number
-of documents that hold each of these words gives its rarity. In a document, the
-rarest words of a template vote for where the template would begin; where they
-agree, its mandatory phrases are looked for at that place.
+Every template of a notice has phrases that it must hold. The number of documents
+that hold each word of these phrases gives its rarity. In a document, the places
+of a phrase's rarest word are intersected with those of its other words. Around
+each phrase found like this, the template's other phrases are looked for. So
+rarity only decides where to look first, and every phrase of a text is found.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +31,6 @@ TEMPLATES = {
     "cc-by-sa": ("licensed under cc by sa 4 0", ("cc by sa",)),
     "public-domain": ("dedicated to the public domain under cc0", ("public domain",)),
 }
-#: Rarest words of a template that vote for its place.
-VOTERS = 3
 
 _APART = "".join(chr(c) for c in [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _UPPER = "".join(map(chr, range(65, 91)))
@@ -59,27 +56,32 @@ def _starts(phrase: str) -> str:
 
 
 def _document_counts(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """How many documents hold each word of the templates; one row for each word."""
+    """How many documents hold each word of the vocabulary; one row for each word."""
     held = docs.select(F.explode(F.expr(f"array_intersect(words, {_quoted(vocabulary)})")).alias("word"))
     return dict(map(tuple, held.groupBy("word").count().collect()))
 
 
-def _matches(label: str, counts: dict[str, int], total: int) -> str:
+def _anchor(label: str, counts: dict[str, int]) -> tuple[str, int]:
+    """The mandatory phrase of a template that holds the rarest word, and the place of that word in it."""
+    return min(((phrase, k) for phrase in TEMPLATES[label][1] for k in range(len(phrase.split()))),
+               key=lambda x: (counts.get(x[0].split()[x[1]], 0), x))
+
+
+def _matches(label: str, counts: dict[str, int]) -> str:
     """Share of a template's words in place at its best position, 0 where it isn't verified."""
     template, phrases = TEMPLATES[label]
-    words = template.split()
-    rarity = {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in words}
-    voters = sorted(set(words), key=lambda w: (-rarity[w], w))[:VOTERS]
-    postings = [(w, k) for k, w in enumerate(words) if w in voters]
-    votes = ", ".join(f"transform(filter(places, p -> p.word = '{w}'), p -> p.place - {k})" for w, k in postings)
-    # In sorted order, a place that two words vote for stands twice in a row.
-    agreed = (f"flatten(transform(array(sort_array(flatten(array({votes})))), "
-              f"s -> filter(s, (e, i) -> e = get(s, i - 1))))")
+    words, (phrase, at) = template.split(), _anchor(label, counts)
+    own = phrase.split()
+    there = " and ".join(f"get(words, p.place + {k - at}) = '{w}'" for k, w in enumerate(own) if k != at)
+    starts = f"transform(filter(places, p -> p.word = '{own[at]}' and {there}), p -> p.place - {at})"
+    # All places where the template could begin and hold the phrase.
+    begins = f"sequence(q - {len(words) - len(own)}, q)"
     passage = f"concat(' ', array_join(slice(words, greatest(e, 0) + 1, {len(words)}), ' '), ' ')"
     verified = " and ".join(f"contains({passage}, ' {p} ')" for p in phrases)
     share = " + ".join(f"if(get(words, e + {k}) = '{w}', 1, 0)" for k, w in enumerate(words))
-    return (f"case when arrays_overlap(transform(places, p -> p.word), {_quoted(voters)}) then coalesce(array_max("
-            f"transform(filter({agreed}, e -> {verified}), e -> double({share}) / {len(words)})), 0d) else 0d end")
+    return (f"case when exists(places, p -> p.word = '{own[at]}') then coalesce(array_max(transform(filter({starts}, "
+            f"q -> exists({begins}, e -> {verified})), q -> array_max(transform({begins}, e -> double({share}) / {len(words)})))), "
+            f"0d) else 0d end")
 
 
 def licence_scan(docs: DataFrame) -> DataFrame:
@@ -94,11 +96,9 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     place, 0 without any). A null or empty text has no words and no labels.
     """
     worded = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    vocabulary = sorted({w for template, _ in TEMPLATES.values() for w in template.split()})
+    vocabulary = sorted({w for _, phrases in TEMPLATES.values() for p in phrases for w in p.split()})
     counts = _document_counts(worded, vocabulary)
-    total = max([1, *counts.values()])
-    rare = sorted({w for label in TEMPLATES for w in sorted(
-        set(TEMPLATES[label][0].split()), key=lambda w: (counts.get(w, 0), w))[:VOTERS]})
+    rare = sorted({phrase.split()[at] for phrase, at in (_anchor(label, counts) for label in TEMPLATES)})
     places = (f"case when arrays_overlap(words, {_quoted(rare)}) then "
               f"filter(transform(words, (w, i) -> struct(w as word, i as place)), p -> p.word in "
               f"({', '.join(repr(w) for w in rare)})) else cast(array() as array<struct<word:string,place:int>>) end")
@@ -107,7 +107,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     found = base.select(
         "doc_id", F.size("words").alias("n_words"), F.concat(*[F.col(f"`{x}`") for x in PHRASES.values()]).alias("starts"),
         F.array_compact(F.array(*[F.when(F.size(f"`{x}`") > 0, F.lit(x)) for x in PHRASES.values()])).alias("own"),
-        F.array(*[F.struct(F.lit(label).alias("label"), F.expr(_matches(label, counts, total)).alias("share"))
+        F.array(*[F.struct(F.lit(label).alias("label"), F.expr(_matches(label, counts)).alias("share"))
                   for label in TEMPLATES]).alias("templates"))
     more = F.expr("transform(filter(templates, t -> t.share > 0), t -> t.label)")
     return found.select(
