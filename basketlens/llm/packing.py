@@ -9,7 +9,7 @@ remainders at a time.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -121,16 +121,23 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
 
 @lru_cache(maxsize=2)
 def _encoding(path: str):
+    """The vocabulary of a tokenizer file, with its added tokens such as an end mark."""
     import tiktoken
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
+    # The file writes each byte as one printable character: itself, or one from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int,
             end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(SparkFiles.get(tokenizer)).encode_ordinary
+    encoding = _encoding(SparkFiles.get(tokenizer))
     sequence = TaskContext.get().partitionId() << 36
     rows: list[tuple] = []
     remainders: list[tuple] = []
@@ -158,7 +165,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int,
     held = 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
             whole = len(ids) // capacity * capacity
             for start in range(0, whole, capacity):
                 rows.append((doc_id, start, capacity, ids[start:start + capacity].tobytes(), len(ids),
@@ -181,9 +188,11 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     """Pack documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``tokenizer`` is the path of a rank file (base64 token and rank on each
-    line) that the driver can read; Spark sends it to the executors. A document
-    is its tokens and ``end_id``; a null or empty text is ``end_id`` alone.
+    ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library
+    (JSON) that the driver can read; Spark sends it to the executors. An added
+    token that a text spells out, such as ``<|endoftext|>``, gets its own id, as
+    that library gives it. A document is its tokens and ``end_id``; a null or
+    empty text is ``end_id`` alone.
     Returns a row for each piece: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in its sequence. Each token
@@ -199,10 +208,10 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
 def packing_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, each piece with a checksum of its ids.
 
-    ``tokenizers`` is the folder of the rank file; by default TOKENIZER_DIR names it.
+    ``tokenizers`` is the folder of the vocabulary; by default TOKENIZER_DIR names it.
     """
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = pack_sequences(docs, f"{tokenizers}/byte_bpe_50k.tiktoken")
+    pieces = pack_sequences(docs, f"{tokenizers}/byte_bpe_50k.json")
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

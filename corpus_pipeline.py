@@ -52,7 +52,7 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences of 1024 tokens; TOKENIZER_DIR names the folder of the vocabulary."""
-    return pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
 STAGES = [

@@ -94,11 +94,11 @@ def test_pieces_restore_the_tokens(spark):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    rows = [(1, "Some words, don't split.  Two spaces \n\n end "), (2, None), (3, ""), (4, "long text " * 900), (1, "again"), (None, "é<|endoftext|>")]
+    rows = [(1, "Some words, don't split.  Two spaces \n\n end "), (2, None), (3, ""), (4, "long text " * 900), (1, "again"), (None, "é<|endoftext|>"),
+            (5, "one <|endoftext|> two<|endoftext|><|endoftext|>\n\nthree <|endoftext |>")]
     pieces = pack_sequences(spark.createDataFrame(rows, "doc_id long, text string").repartition(1),
-                            f"{folder}/byte_bpe_50k.tiktoken").collect()
+                            f"{folder}/byte_bpe_50k.json").collect()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((p for p in pieces if p.doc_id == doc_id and p.doc_tokens == len(ids)), key=lambda p: p.start)
@@ -107,7 +107,7 @@ def test_pieces_restore_the_tokens(spark):
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").count() == 0
+    assert pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").count() == 0
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert speaker_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
     assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
