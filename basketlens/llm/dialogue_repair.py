@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,6 +60,26 @@ def _inserted(state: str, most: int = 3) -> list[tuple[str, tuple]]:
 _INSERTED = {state: _inserted(state) for state in READS}
 
 
+@lru_cache(maxsize=4096)
+def _steps(origin: str, initial: str, fault: str | None) -> list[tuple[str, int, str, tuple]]:
+    """The cheapest edits that take one turn from a top to each next top: (top, price, audit, edits)."""
+    ways = []
+    for state, edits in _INSERTED[origin]:
+        cost = INSERT * len(edits)
+        ways.append((cost + DELETE, state, (*edits, ("D", None))))
+        if fault not in ("blank", "duplicate"):
+            cost += TRUNCATED if fault == "truncated" else 0
+            ways += [(cost, following, (*edits, ("K", None))) if role == initial else
+                     (cost + REROLE, following, (*edits, ("R", role)))
+                     for role, following in READS[state].items() if role == initial or role in ROLES]
+    best: dict[str, tuple] = {}
+    for cost, state, edits in ways:
+        key = (cost, "".join(e[0] for e in edits))
+        if state not in best or key < best[state][:2]:
+            best[state] = (*key, edits)
+    return [(state, *found) for state, found in best.items()]
+
+
 class _Parser:
     """Reads the turns of one dialogue and hands back edits as soon as they are settled."""
 
@@ -69,28 +90,12 @@ class _Parser:
     def read(self, turn: tuple) -> None:
         """``turn`` is (number, role, text, fault, misplaced)."""
         self.turns.append(turn)
-        initial, fault = turn[1][:1], turn[3]
-        extra = TRUNCATED if fault == "truncated" else 0
         found: dict[str, tuple] = {}
-
-        def offer(state: str, cost: int, top: _Top, edits: tuple) -> None:
-            best = found.get(state)
-            if best is None or cost <= best[0]:
-                key = (cost, top.rank, "".join(e[0] for e in edits))
-                if best is None or key < best[:3]:
-                    found[state] = (*key, top, edits)
-
         for origin, top in self.tops.items():
-            for state, edits in _INSERTED[origin]:
-                cost = top.cost + INSERT * len(edits)
-                offer(state, cost + DELETE, top, (*edits, ("D", None)))
-                if fault in ("blank", "duplicate"):
-                    continue
-                for role, following in READS[state].items():
-                    if role == initial:
-                        offer(following, cost + extra, top, (*edits, ("K", None)))
-                    elif role in ROLES:
-                        offer(following, cost + extra + REROLE, top, (*edits, ("R", role)))
+            for state, price, audit, edits in _steps(origin, turn[1][:1], turn[3]):
+                key = (top.cost + price, top.rank, audit)
+                if state not in found or key < found[state][:3]:
+                    found[state] = (*key, top, edits)
         limit = min(f[0] for f in found.values()) + HOPELESS
         alive = sorted((f[1], f[2], state) for state, f in found.items() if f[0] <= limit)
         self.tops = {state: _Top(found[state][0], rank, found[state][3], found[state][4])
