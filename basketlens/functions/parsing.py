@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 NULL_MARKERS = ("", "NA", "NaN")
 
 # A number as text: sign, digits with at most one point, and an exponent.
-NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def null_markers_to_null(c: Column) -> Column:
@@ -30,13 +30,16 @@ def _fail(name: str, raw: Column) -> Column:
 def _decimals_within(raw: Column, scale: int) -> Column:
     """The number text has at most ``scale`` decimals, judged by its digits.
 
-    An exponent shifts the point, so such a number is compared after an exact
-    cast instead; its digits must fit 18 decimals.
+    The last digit other than 0 tells how many decimals are written; an exponent
+    moves the point by as many places. A cast can't tell: it rounds ``1e-30`` to 0.
     """
-    plain = raw.rlike(rf"^[+-]?(\d+\.?|\d*\.\d{{1,{scale}}})0*$" if scale else r"^[+-]?\d+(\.0*)?$")
-    exact = raw.try_cast("decimal(38,18)")
-    short = raw.rlike(r"^[^eE]{1,18}[eE]") & (exact == F.round(exact, scale))
-    return raw.rlike(NUMBER) & (plain | F.coalesce(short, F.lit(False)))
+    whole = F.regexp_extract(raw, r"^[+-]?(\d*)", 1)
+    fraction = F.regexp_extract(raw, r"\.(\d*?)0*(?:[eE]|\z)", 1)
+    trailing = F.length(F.regexp_extract(whole, r"(0*)\z", 1))
+    written = F.when(fraction != "", F.length(fraction)).otherwise(-trailing)
+    shift = F.when(raw.rlike("[eE]"), F.regexp_extract(raw, r"[eE](.*)\z", 1).try_cast("int")).otherwise(0)
+    zero = ~F.concat(whole, fraction).rlike("[1-9]")
+    return raw.rlike(NUMBER) & F.coalesce(zero | (written - shift <= scale), F.lit(False))
 
 
 def parse_field(raw: Column, name: str, data_type: T.DataType) -> Column:
@@ -56,10 +59,10 @@ def parse_field(raw: Column, name: str, data_type: T.DataType) -> Column:
         ok = value.isNotNull() & _decimals_within(raw, data_type.scale)
     elif isinstance(data_type, T.DoubleType):
         value = raw.try_cast("double")
-        ok = value.isNotNull() & raw.rlike(NUMBER)
+        ok = raw.rlike(NUMBER) & (F.abs(value) < float("inf"))
     elif isinstance(data_type, T.DateType):
         value = raw.try_cast("date")
-        ok = value.isNotNull() & raw.rlike(r"^\d{4}-\d{2}-\d{2}$")
+        ok = value.isNotNull() & raw.rlike(r"^\d{4}-\d{2}-\d{2}\z")
     else:
         raise TypeError(f"no parser for {data_type}")
     return F.when(raw.isNull(), F.lit(None).cast(data_type)).when(ok, value).otherwise(

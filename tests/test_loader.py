@@ -7,8 +7,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketlens.functions.parsing import parse_field
 from basketlens.sources.loader import append_csv, committed_loads, load_tables, read_loaded_table
+from basketlens.sources.schemas import SCHEMAS
 
 # Made-up delivery rows for the test: quoted commas and quotes, white space,
 # leading zeros, the three missing markers and integers written as 12.0.
@@ -57,11 +60,32 @@ def test_integer_written_with_fraction_zero(spark, scratch):
                     (1, 78, None, None, None, 1)]
 
 
+@pytest.mark.parametrize("name,text,value", [
+    # made-up fields: an exponent moves the point, so it decides how many decimals a number has
+    ("hh_id", "1e+05", 100000), ("hh_id", "120e-1", 12), ("hh_id", "1.50e1", 15), ("hh_id", "0e-30", 0),
+    ("hh_id", "-7.000", -7), ("total_spent", "1.5e-1", Decimal("0.15")), ("total_spent", "12.300", Decimal("12.30")),
+    ("total_spent", "1200e-4", Decimal("0.12")), ("amount", "2.5e-3", 0.0025),
+    *((name, text, None) for name in ("hh_id", "total_spent") for text in (
+        "1e-30", "10.000000001", "12d", "1.5e-9", "1e-99999999999", "1e30", " 1", "1\n", "0x1F", "1e", ".", "--1")),
+    ("hh_id", "15e-1", None), ("total_spent", "1.5e-2", None), ("amount", "12d", None), ("amount", "1e999", None),
+])
+def test_numbers_parse_exactly_or_fail(spark, name, text, value):
+    kind = {f.name: f.dataType for schema in SCHEMAS.values() for f in schema}[name]
+    row = spark.createDataFrame([(text,)], "field string").select(parse_field(F.col("field"), name, kind))
+    if value is None:
+        with pytest.raises(Exception, match="cannot parse column"):
+            row.collect()
+    else:
+        assert row.first()[0] == value
+
+
 @pytest.mark.parametrize("bad_line", [
     "0,10,2004-13-05,7,123,012,12.30,1",   # no 13th month
     "0,10,2004-01-05,seven,123,012,12.30,1",
     "0,10,2004-01-05,7,123,012,12.305,1",  # money with three decimals
     "0,10.5,2004-01-05,7,123,012,12.30,1",  # id with a fraction
+    "0,1e-30,2004-01-05,7,123,012,12.30,1",  # id that a cast would round to 0
+    "0,10,2004-01-05,7,123,012,1e-30,1",
 ])
 def test_unparseable_value_fails_the_load(spark, scratch, bad_line):
     header = TRIPS_CSV.splitlines()[0]
