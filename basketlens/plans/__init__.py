@@ -4,7 +4,7 @@ Functions named ``*_job`` take a Spark session and the folder holding the
 panel's Parquet tables, read what they need and return the result; the other
 functions take DataFrames and can be composed freely. Reference SQL for DuckDB
 that states what a job returns sits beside the modules as ``<job>.sql``; the
-loyalty tables that many of them start from are written once, in ``shared``.
+tables that many of them start from are written once, in ``shared``.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ def reference_sql(name: str) -> str:
     """DuckDB SQL over views households, products, trips and purchases that
     returns the same rows as the job ``name``."""
     folder = resources.files(__package__)
-    shared = folder.joinpath("shared", "loyalty_tables.sql").read_text().rstrip()
-    return folder.joinpath(f"{name}.sql").read_text().replace("{loyalty_tables}", shared)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    for part in folder.joinpath("shared").iterdir():
+        text = text.replace(f"{{{part.name[:-4]}}}", part.read_text().rstrip())
+    return text
 
 
 def reference_sql_names() -> list[str]:

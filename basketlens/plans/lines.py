@@ -35,8 +35,12 @@ MIN_CONFIDENCE = Decimal("0.1")
 
 
 def usable_lines(purchases: DataFrame, clean_trips: DataFrame) -> DataFrame:
-    """Distinct purchase lines with the household, date and store of their trip."""
-    return purchases.distinct().join(clean_trips.drop("total_spent"), "trip_id")
+    """Distinct purchase lines with the household, date and store of their trip.
+
+    Lines are dealt out by trip before copies go, so one shuffle serves the
+    de-duplication, the join with trips and any later grouping by trip.
+    """
+    return purchases.repartition("trip_id").distinct().join(clean_trips.drop("total_spent"), "trip_id")
 
 
 def purchase_facts(lines: DataFrame, products: DataFrame, households: DataFrame,
@@ -221,7 +225,8 @@ def basket_rules(baskets: DataFrame, min_support=MIN_SUPPORT,
 
 # ---- jobs over a panel folder -------------------------------------------------
 
-def _lines_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def lines_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Usable lines and products of a panel folder."""
     clean, _ = split_trips(read_table(spark, folder, "trips"))
     return (usable_lines(read_table(spark, folder, "purchases"), clean),
             read_table(spark, folder, "products"))
@@ -245,25 +250,25 @@ def purchase_facts_job(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def price_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_index(*_lines_and_products(spark, folder))
+    return price_index(*lines_and_products(spark, folder))
 
 
 def brand_repeat_rate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return brand_repeat_rate(*_lines_and_products(spark, folder))
+    return brand_repeat_rate(*lines_and_products(spark, folder))
 
 
 def promotion_uplift_job(spark: SparkSession, folder: str) -> DataFrame:
-    return promotion_uplift(*_lines_and_products(spark, folder))
+    return promotion_uplift(*lines_and_products(spark, folder))
 
 
 def private_label_drift_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store spend per household-month once; totals and deviations read it."""
-    spend = household_label_spend(*_lines_and_products(spark, folder))
+    spend = household_label_spend(*lines_and_products(spark, folder))
     return private_label_drift(replace_table(spend, out or output_root(spark),
                                              "household_label_spend"))
 
 
 def basket_rules_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the baskets once; counting and mining read them."""
-    baskets = trip_baskets(*_lines_and_products(spark, folder))
+    baskets = trip_baskets(*lines_and_products(spark, folder))
     return basket_rules(replace_table(baskets, out or output_root(spark), "trip_baskets"))
