@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 #: Speaker whose turns set the scene; rendered as such and never as the assistant.
 SYSTEM = "system"
-#: Turn numbers that one row covers. Longer dialogues go on in further rows.
-PART_TURNS = 512
 
 
 def _message(turn: Column, assistant: Column) -> tuple[Column, Column]:
@@ -31,20 +29,19 @@ def speaker_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     """Render each conversation once for every participant.
 
     Returns ``conversation``, ``assistant`` (the participant that speaks as the
-    assistant), ``part``, ``text`` and ``learned``, the start and stop (excluded)
-    in characters of each stretch of ``text`` to train on. Dialogues are one part,
-    unless their turn numbers reach PART_TURNS. Turns with equal numbers follow
+    assistant), ``text`` and ``learned``, the start and stop (excluded)
+    in characters of each stretch of ``text`` to train on. A dialogue is never cut. Turns with equal numbers follow
     each other by speaker, then text; repeated rows count once. A null speaker is
     called ``unknown``, a null text is empty, a null turn number comes first, and
-    rows without a conversation are left out. Parts in which a participant says
-    nothing have an empty ``learned``. Conversations of system turns alone have
+    rows without a conversation are left out. Participants who say nothing have
+    an empty ``learned``. Conversations of system turns alone have
     no participant and no rows. Other columns are ignored.
     """
     rows = turns.select(
         F.col(conversation).alias("conversation"), F.coalesce(F.col(order).cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where("conversation is not null").distinct()
-    parts = (rows.groupBy("conversation", F.floor(F.greatest("turn", F.lit(0)) / PART_TURNS).alias("part"))
+    whole = (rows.groupBy("conversation")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")))
     speakers = rows.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("assistant")).distinct()
 
@@ -57,8 +54,8 @@ def speaker_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
                         .otherwise(state["learned"]).alias("learned"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("learned"))
-    return parts.join(speakers, "conversation").select(
-        F.col("conversation").alias(conversation), "assistant", "part",
+    return whole.join(speakers, "conversation").select(
+        F.col("conversation").alias(conversation), "assistant",
         F.array_join(F.transform("turns", lambda t: F.concat(*_message(t, F.col("assistant")))), "").alias("text"),
         F.aggregate("turns", first, step, lambda s: s["learned"]).alias("learned"))
 

@@ -58,15 +58,16 @@ def test_page_texts(spark):
 
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "Hello"), (1, 2, "Bo", "Hello"), (1, 3, "Ann", None),
-             (2, 0, None, "who?"), (None, 0, "Ann", "lost"), (3, 0, "system", "alone"), (1, 700, "Cy", "late")]
-    got = {(r.conv_id, r.assistant, r.part): r for r in speaker_perspectives(
+             (2, 0, None, "who?"), (None, 0, "Ann", "lost"), (3, 0, "system", "alone"), (1, 700, "Cy", "late"),
+             *((4, k, "Ann" if k % 2 else "Bo", f"turn {k}") for k in range(700))]
+    got = {(r.conv_id, r.assistant): r for r in speaker_perspectives(
         spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert {k[:2] for k in got} == {(1, "Ann"), (1, "Bo"), (1, "Cy"), (2, "unknown")}
-    bo = got[1, "Bo", 0]
+    assert set(got) == {(1, "Ann"), (1, "Bo"), (1, "Cy"), (2, "unknown"), (4, "Ann"), (4, "Bo")}
+    bo = got[1, "Bo"]
     assert bo.text == ("<|system|>\nBe kind.<|end|>\n<|user|>\nAnn: Hi<|end|>\n<|assistant|>\nHello<|end|>\n"
-                       "<|user|>\nAnn: <|end|>\n")
+                       "<|user|>\nAnn: <|end|>\n<|user|>\nCy: late<|end|>\n")
     assert [bo.text[s.start:s.stop] for s in bo.learned] == ["Hello<|end|>\n"]
-    assert got[1, "Bo", 1].learned == [] and len(got[1, "Ann", 0].learned) == 2
+    assert len(got[1, "Ann"].learned) == 2 and len(got[4, "Ann"].learned) == len(got[4, "Bo"].learned) == 350
 
 
 @settings(max_examples=60, deadline=None)
