@@ -27,31 +27,40 @@ STRETCH = 256
 CLASSES = {"hex": (r"^[0-9a-fA-F]+$", 3.0), "upper": (r"^[A-Z0-9]+$", 3.5), "mixed": (r"^.+$", 3.7)}
 #: Tokens that are no secrets however random they look: words, numbers, identifiers, paths and examples.
 ALLOWED = (r"^[A-Za-z/_=-]+$", r"^[0-9_=/+-]+$", r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-           r"^(/[A-Za-z0-9_-]+)+/?$", r"(?i)example|sample|placeholder|0123456789|abcdefgh")
+           r"^(/[A-Za-z0-9_-]+)+/?$", 
+           r"^(?:(?:[A-Z]*+[a-z]{2,}+|As|At|By|Id|In|Is|It|No|Of|On|Or|To|Up)[0-9]{0,4}+[_/=+-]*+)++$", r"(?i)example|sample|placeholder|0123456789|abcdefgh")
 
+#: Matches that are placed in one go.
+RUN = 128
 _SPAN = "struct<start:int,stop:int,kind:int>"
 
 
-def _located(pattern: str, kind: int, group: int, least: int) -> Column:
-    """Spans of the matches of a pattern in ``text`` whose group is long enough.
-
-    The pieces between matches and the matches themselves, in turn, make up the
-    text, so running sums of their lengths place each match.
-    """
+def _matches(pattern: str, group: int) -> Column:
+    """Each match of a pattern in ``text``, its group and what stands between it and the match before."""
     found, pieces = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
     parts = F.arrays_zip(found.alias("match"), F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias("group"),
-                         F.slice(pieces, 1, F.greatest(F.size(found), F.lit(1))).alias("before"))
-    empty = F.array().cast(f"array<{_SPAN}>")
+                         F.slice(pieces, 1, F.size(found)).alias("before"))
+    return F.when(F.col("text").rlike(pattern), parts).otherwise(
+        F.array().cast("array<struct<match:string,group:string,before:string>>"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        stop = start + F.length(part["match"])
-        span = F.array(F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind")))
-        return F.struct(stop.alias("at"), F.when(F.length(part["group"]) >= least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.col("text").rlike(pattern), F.aggregate(parts, start, step, lambda s: s["spans"])).otherwise(empty)
+def _located(matches: str, kind: int, least: int, with_token: bool = False) -> str:
+    """SQL for the spans of the column ``matches`` whose group is long enough; ``with_token`` adds the match itself.
+
+    Running sums of the pieces' lengths place each match. They are taken in runs of RUN
+    matches, as appending to one long array would copy it each time.
+    """
+    runs = f"transform(sequence(0, size({matches}) - 1, {RUN}), i -> slice({matches}, i + 1, {RUN}))"
+    widths = f"transform({runs}, r -> aggregate(r, 0, (n, m) -> n + length(m.before) + length(m.match)))"
+    starts = f"aggregate({widths}, array(0), (s, w) -> concat(s, array(element_at(s, -1) + w)))"
+    token = ", 'token', m.match" if with_token else ""
+    empty = f"cast(array() as array<{_SPAN[:-1]}{',token:string' if with_token else ''}>>)"
+    at = "s.at + length(m.before)"
+    step = (f"named_struct('at', {at} + length(m.match), 'spans', if(length(m.group) < {least}, s.spans, concat(s.spans, "
+            f"array(named_struct('start', {at}, 'stop', {at} + length(m.match), 'kind', {kind}{token})))))")
+    placed = (f"flatten(transform(arrays_zip({runs}, slice({starts}, 1, size({runs}))), "
+              f"r -> aggregate(r.`0`, named_struct('at', r.`1`, 'spans', {empty}), (s, m) -> {step}, s -> s.spans)))")
+    return f"if(size({matches}) = 0, {empty}, {placed})"
 
 
 def _count(text: str, character: str) -> str:
@@ -94,22 +103,35 @@ def _is_secret(token: str) -> str:
     return f"case when {allowed} then false else {highest_entropy_of_any_length(token)} >= case {limit} end end"
 
 
-def _unknown_parts(token: str) -> str:
-    """SQL for the stretches of a token's span outside all ``known`` spans, WINDOW characters or more each.
+def _unknown_parts() -> str:
+    """SQL for the stretches of ``likely`` tokens outside all ``known`` spans, WINDOW characters or more each.
 
-    A character that joins a stretch to a known span isn't part of it: a slash
-    in front would make any key look like a path.
+    Tokens and known spans are read once, in order of their starts. ``covered`` is how far
+    the known spans reach, ``at`` how far the last token is settled. A character
+    that joins a stretch to a known span isn't part of it: a slash in front would
+    make any key look like a path.
     """
-    none = "cast(array() as array<struct<start:int,stop:int>>)"
-    cut = (f"aggregate(filter(known, k -> k.start < {token}.stop and {token}.start < k.stop), "
-           f"named_struct('at', {token}.start, 'parts', {none}), (s, k) -> named_struct('at', greatest(s.at, k.stop), "
-           f"'parts', if(k.start > s.at, concat(s.parts, array(named_struct('start', s.at, 'stop', k.start))), s.parts)), "
-           f"s -> if({token}.stop > s.at, concat(s.parts, array(named_struct('start', s.at, 'stop', {token}.stop))), s.parts))")
-    joins = lambda place: f"substring(text, {place}, 1) in ('+', '/', '_', '=', '-')"
-    bare = (f"named_struct('start', p.start + if(p.start > {token}.start and {joins('p.start + 1')}, 1, 0), "
-            f"'stop', p.stop - if(p.stop < {token}.stop and {joins('p.stop')}, 1, 0))")
-    return (f"transform(transform(filter({cut}, p -> p.stop - p.start >= {WINDOW}), p -> named_struct('whole', p, 'bare', {bare})), "
-            f"p -> if(p.bare.stop - p.bare.start >= {WINDOW}, p.bare, p.whole))")
+    part = "struct<start:int,stop:int,first:boolean,last:boolean,token:string>"
+    events = (f"array_sort(concat(transform(known, k -> struct(k.start, k.stop, cast(null as string) as token)), "
+              f"transform(likely, t -> struct(t.start, t.stop, t.token))))")
+
+    def settled(stop: str) -> str:
+        return (f"if({stop} - s.at < {WINDOW}, s.parts, concat(s.parts, array(named_struct('start', s.at, 'stop', {stop}, "
+                f"'first', s.at = s.start, 'last', {stop} = s.stop, 'token', substring(s.token, s.at - s.start + 1, {stop} - s.at)))))")
+
+    def state(start: str, stop: str, at: str, covered: str, token: str, parts: str) -> str:
+        return f"named_struct('start', {start}, 'stop', {stop}, 'at', {at}, 'covered', {covered}, 'token', {token}, 'parts', {parts})"
+
+    following = state("e.start", "e.stop", "greatest(e.start, s.covered)", "s.covered", "e.token", settled("s.stop"))
+    known = state("s.start", "s.stop", "greatest(s.at, e.stop)", "greatest(s.covered, e.stop)", "s.token", settled("least(e.start, s.stop)"))
+    cut = (f"aggregate({events}, {state('0', '0', '0', '0', 'string(null)', f'cast(array() as array<{part}>)')}, "
+           f"(s, e) -> if(e.token is null, {known}, {following}), s -> {settled('s.stop')})")
+    joins = lambda place: f"substring(p.token, {place}, 1) in ('+', '/', '_', '=', '-')"
+    head, tail = f"if(not p.first and {joins('1')}, 1, 0)", f"if(not p.last and {joins('-1')}, 1, 0)"
+    bare = (f"named_struct('start', p.start + {head}, 'stop', p.stop - {tail}, "
+            f"'token', substring(p.token, 1 + {head}, p.stop - p.start - {head} - {tail}))")
+    return (f"transform({cut}, p -> if(p.stop - p.start - {head} - {tail} >= {WINDOW}, {bare}, "
+            f"named_struct('start', p.start, 'stop', p.stop, 'token', p.token)))")
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -122,34 +144,45 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    forms = F.concat(*[_located(p, k, g, n) for k, (p, g, n) in enumerate(FORMS.values())])
-    known = marked.withColumn("known", F.array_sort(forms))
-    likely = known.withColumn("likely", _located(CANDIDATE, len(FORMS), 0, WINDOW))
-    # Each token is cut out of the text once, however often the measure looks at it.
-    tokens = f"""transform(flatten(transform(likely, x -> {_unknown_parts('x')})),
-                p -> struct(struct(p.start as start, p.stop as stop, {len(FORMS)} as kind) as span,
-                            substring(text, p.start + 1, p.stop - p.start) as token))"""
-    found = F.expr(f"transform(filter({tokens}, y -> {_is_secret('y.token')}), y -> y.span)")
+    patterns = {**{name: form[:2] for name, form in FORMS.items()}, "token": (CANDIDATE, 0)}
+    matched = marked.select("*", *[_matches(*form).alias(f"{name}_matches") for name, form in patterns.items()])
+    forms = F.concat(*[F.expr(_located(f"{name}_matches", k, n)) for k, (name, (_, _, n)) in enumerate(FORMS.items())])
+    likely = matched.select("row", "text", F.array_sort(forms).alias("known"),
+                            F.expr(_located("token_matches", len(FORMS), WINDOW, with_token=True)).alias("likely"))
+    tokens = likely.withColumn("tokens", F.expr(_unknown_parts()))
+    found = F.expr(f"transform(filter(tokens, y -> {_is_secret('y.token')}), y -> struct(y.start as start, y.stop as stop, {len(FORMS)} as kind))")
     names = F.array(*[F.lit(k) for k in [*FORMS, "entropy"]])
     spans = F.transform(F.array_sort(F.concat("known", found)), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("kind")))
-    return likely.withColumn("spans", spans).select(
+    return tokens.withColumn("spans", spans).select(
         *[F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "spans"], "spans")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The same rows with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(s: Column, x: Column) -> Column:
-        before = F.when(x["start"] >= s["at"], F.concat(
-            F.substring("text", s["at"] + 1, x["start"] - s["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(s["at"], x["stop"]).alias("at"), F.concat(s["text"], before).alias("text"))
-
-    cleaned = F.aggregate("spans", state, step,
-                          lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return (secret_spans(docs).withColumn("text", F.when(F.size("spans") > 0, cleaned).otherwise(F.col("text")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "spans"]))
+    """The same rows with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark.
+
+    Each run of RUN secrets is replaced in its own stretch of the text, from its first
+    secret to that of the next run. ``reached`` is how far the secrets of earlier runs go.
+    """
+    runs = f"transform(sequence(0, size(spans) - 1, {RUN}), i -> slice(spans, i + 1, {RUN}))"
+    reached = ("aggregate(runs, array(0), (s, r) -> concat(s, array(greatest(element_at(s, -1), "
+               "array_max(transform(r, x -> x.stop))))))")
+    step = ("named_struct('at', greatest(s.at, x.stop), 'text', if(x.start < s.at, s.text, "
+            "concat(s.text, substring(r.part, s.at - r.start + 1, x.start - s.at), mark)))")
+    cleaned = (f"array_join(transform(stretches, r -> aggregate(r.spans, named_struct('at', greatest(r.start, r.reached), 'text', ''), "
+               f"(s, x) -> {step}, s -> concat(s.text, if(s.at < r.stop, substring(r.part, s.at - r.start + 1, r.stop - s.at), '')))), '')")
+    found = secret_spans(docs)
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "spans"]
+    cut = (found.select(F.struct(*others).alias("row"), "text", "spans", F.lit(mark).alias("mark"))
+           .withColumn("runs", F.expr(f"if(size(spans) = 0, array(), {runs})"))
+           .withColumn("begins", F.expr("concat(transform(runs, (r, i) -> if(i = 0, 0, r[0].start)), array(length(text)))"))
+           .withColumn("reached", F.expr(reached))
+           .withColumn("stretches", F.expr(
+               "transform(runs, (r, i) -> named_struct('spans', r, 'start', begins[i], 'stop', begins[i + 1], 'reached', reached[i], "
+               "'part', substring(text, begins[i] + 1, begins[i + 1] - begins[i])))")))
+    text = F.when(F.size("spans") > 0, F.expr(cleaned)).otherwise(F.col("text"))
+    return cut.withColumn("cleaned", text).select(
+        *[F.col("cleaned").alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "spans"])
 
 
 def credentials_job(spark: SparkSession, folder: str) -> DataFrame:
