@@ -37,6 +37,8 @@ from basketlens.sources.store import replace_table
 BLOCK = 256
 #: Distinct n-grams whose partial overlaps are counted at once.
 FRAGMENT_WIDTH = 4096
+#: N-grams of all documents in one fragment, on average.
+FRAGMENT_HELD = 4_000_000
 #: N-grams that a task gathers before it deals them out to the fragments.
 SENT_AT_ONCE = 2_000_000
 
@@ -215,9 +217,11 @@ def overlap_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     root = output_root(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     described = replace_table(texts.mapInArrow(
         lambda b: _described(b, n), "doc_id long, n_shingles long, set_id long"), root, "shingle_sets")
+    # As many fragments as keep each of them in memory, however many documents there are.
+    held = described.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held // FRAGMENT_HELD))
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies")))
 
