@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINKS = "member long, root long, n_links long"
@@ -26,6 +26,30 @@ def block_pairs(rows: DataFrame, group: list[str], size: int) -> DataFrame:
             .drop("blocks", "other"))
 
 
+def fitting_block_pairs(rows: DataFrame, group: str, level: Column, size: int) -> DataFrame:
+    """Like ``block_pairs``, but in groups beyond one block only members whose levels differ by 0 or 1 meet.
+
+    Blocks are numbered by level first. A group has as many levels as its members' sizes have
+    steps of one factor, so their list is short.
+    """
+    levels = (rows.groupBy(group, level.alias("level")).agg(F.count(F.lit(1)).alias("n")).groupBy(group)
+              .agg(F.sum("n").alias("members"),
+                   F.collect_list(F.struct("level", F.ceil(F.col("n") / size).cast("int").alias("blocks")))
+                   .alias("levels")).where("members > 1"))
+    one = F.expr("array(struct(0 as level, 1 as blocks))")
+    number = "shiftleft(bigint(x.level), 32)"
+    return (rows.withColumn("level", level).join(levels, group)
+            .withColumn("level", F.when(F.col("members") > size, F.col("level")).otherwise(0))
+            .withColumn("levels", F.when(F.col("members") > size, F.col("levels")).otherwise(one))
+            .withColumn("block", F.expr(f"""aggregate(levels, 0L, (a, x) -> if(x.level = level,
+                {number} + pmod(xxhash64(member), x.blocks), a))"""))
+            .withColumn("other", F.explode(F.expr(f"""flatten(transform(
+                filter(levels, x -> abs(x.level - level) <= 1),
+                x -> transform(sequence(0, x.blocks - 1), k -> {number} + k)))""")))
+            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+            .drop("level", "levels", "members", "other"))
+
+
 def roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row that it is tied to."""
     own = np.arange(len(linked))

@@ -8,9 +8,11 @@ into fragments, and each fragment sees its part of every document:
    counted; summed over fragments this bounds what a document can share with
    any other. A document that shares too little leaves here, without ever
    having been paired.
+   An n-gram that very many documents hold would fill a fragment by itself: such
+   n-grams are counted beforehand, and stay with their documents.
 2. The rest keep their shared n-grams, rarest first. Two linked documents must
    agree on one of their first few, so those tie candidates into clusters.
-3. Within a cluster, blocks of documents are compared fragment by fragment:
+3. Within a cluster, blocks of documents of fitting sizes are compared fragment by fragment:
    partial overlaps of all pairs of the block are counted in each fragment of
    the order and summed per pair. Only what ties the linked documents together
    leaves the task, never the pairs.
@@ -20,6 +22,7 @@ The result is exact up to collisions of 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.blocks import LINKS, block_pairs, list_rows, tied
+from basketlens.llm.blocks import LINKS, fitting_block_pairs, list_rows, tied
 from basketlens.llm.hashed_words import mixed, shingle_sets
 from basketlens.operators.components import connected_components
 from basketlens.session import output_root
@@ -41,6 +44,9 @@ FRAGMENT_WIDTH = 4096
 FRAGMENT_HELD = 4_000_000
 #: N-grams that a task gathers before it deals them out to the fragments.
 SENT_AT_ONCE = 2_000_000
+#: An n-gram is common if one in so many documents holds it. There can be at most this many common
+#: n-grams for each n-gram of an average document, so their list stays small at any size.
+COMMON = 1000
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -49,21 +55,61 @@ def _set_id(grams: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
+def _frequent(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that may be common, going by these different sets, and how many of the sets hold each."""
+    grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+    keep = counts >= max(4, len(sets) / (2 * COMMON))
+    return grams[keep].view(np.int64), counts[keep]
+
+
 def _described(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Size and name of each document's set; now and then a row also lists n-grams frequent until there."""
     for batch in batches:
-        sizes, names = [], []
+        sizes, names, frequent = [], [], []
+        sets, held = {}, 0
         for grams in shingle_sets(batch.column(1), n):
             sizes.append(len(grams))
             names.append(_set_id(grams))
-        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()),
-                               pa.array(names, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+            if names[-1] not in sets:
+                sets[names[-1]] = grams
+                held += len(grams)
+            full = held >= SENT_AT_ONCE or len(sizes) == len(batch)
+            frequent.append(_frequent(list(sets.values())) if full else (None, None))
+            if full:
+                sets, held = {}, 0
+        yield pa.record_batch(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+             *(pa.array([x[k] for x in frequent], pa.list_(pa.int64())) for k in (0, 1))],
+            ["doc_id", "n_shingles", "set_id", "frequent", "holders"])
+
+
+class _Common:
+    """The common n-grams in order, and about how many documents hold each."""
+
+    def __init__(self, grams: np.ndarray, holders: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.holders = grams[order], holders[order]
+
+    def held_by(self, grams: np.ndarray) -> np.ndarray:
+        """Documents that hold each of ``grams``, 0 for those that aren't common."""
+        if not len(self.grams):
+            return np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[at] == grams, self.holders[at], 0)
+
+
+def _common(described: DataFrame, documents: int) -> _Common:
+    """N-grams that one in ``COMMON`` documents holds; no link depends on how exact these counts are."""
+    found = (described.select(F.inline(F.arrays_zip("frequent", "holders"))).groupBy("frequent")
+             .agg(F.sum("holders").alias("holders")).where(F.col("holders") * COMMON >= documents).toArrow())
+    return _Common(found.column("frequent").to_numpy(), found.column("holders").to_numpy())
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
-def _cut_up(batches: Iterator[pa.RecordBatch], n: int, fragments: int) -> Iterator[pa.RecordBatch]:
+def _cut_up(batches: Iterator[pa.RecordBatch], n: int, fragments: int, common: _Common) -> Iterator[pa.RecordBatch]:
     """Rows for each fragment: some documents with n-grams there, and those n-grams.
 
     A set that this task has sent before isn't sent again, so a large group of
@@ -79,17 +125,20 @@ def _cut_up(batches: Iterator[pa.RecordBatch], n: int, fragments: int) -> Iterat
                 names.append(name)
                 held += len(grams)
                 if held >= SENT_AT_ONCE:
-                    yield _by_fragment(sets, names, fragments)
+                    yield _by_fragment(sets, names, fragments, common)
                     sets, names, held = [], [], 0
     if sets:
-        yield _by_fragment(sets, names, fragments)
+        yield _by_fragment(sets, names, fragments, common)
 
 
-def _by_fragment(sets: list[np.ndarray], names: list[int], fragments: int) -> pa.RecordBatch:
+def _by_fragment(sets: list[np.ndarray], names: list[int], fragments: int, common: _Common) -> pa.RecordBatch:
+    """An n-gram goes to the fragment of its place in the order; a common one is dealt out by set."""
     sizes = np.array([len(x) for x in sets], np.int32)
     grams = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     part = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+    everywhere = common.held_by(grams.view(np.int64)) > 0
+    part[everywhere] = np.array(names, np.int64)[owner[everywhere]] % fragments
     order = np.argsort(part, kind="stable")
     grams, owner, part = grams[order].view(np.int64), owner[order], part[order]
     new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))))
@@ -107,7 +156,7 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return list_rows(table, name)[0]
 
 
-def _shared(table: pa.Table, parts: int) -> pa.Table:
+def _shared(table: pa.Table, parts: int, common: _Common) -> pa.Table:
     """Of one fragment: the n-grams held by two sets or more, dealt out by set."""
     held = _flat(table, "held")
     sets, sizes = np.repeat(_flat(table, "sets"), held), np.repeat(_flat(table, "sizes"), held)
@@ -115,7 +164,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     order = np.argsort(grams)
     run = grams[order]
     same = run[1:] == run[:-1]
-    order = order[np.append(same, False) | np.insert(same, 0, False)]
+    order = order[np.append(same, False) | np.insert(same, 0, False) | (common.held_by(run) > 0)]
     grams, sets, sizes = grams[order], sets[order], sizes[order]
     order = np.lexsort((sets, grams))  # a set sent by two tasks counts once
     grams, sets, sizes = grams[order], sets[order], sizes[order]
@@ -123,7 +172,8 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     grams, sets, sizes = grams[once], sets[once], sizes[once]
     new = np.flatnonzero(np.insert(grams[1:] != grams[:-1], 0, True)[:len(grams)])
     counts = np.diff(np.append(new, len(grams)))
-    found = np.repeat(counts, counts)
+    found = common.held_by(grams)
+    found = np.where(found > 0, found, np.repeat(counts, counts))
     keep = found > 1
     grams, sets, sizes, found = grams[keep], sets[keep], sizes[keep], found[keep]
     part = (sets.view(np.uint64) % np.uint64(parts)).astype(np.int32)
@@ -137,7 +187,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
     return pa.table(
         [pa.array(there, pa.int32()), _lists(sets[new], docs, pa.int64()),
          _lists(sizes[new], docs, pa.int32()), _lists(held, docs, pa.int32()),
-         _lists(grams, cut, pa.int64()), _lists(found.astype(np.int32), cut, pa.int32())],
+         _lists(grams, cut, pa.int64()), _lists(found, cut, pa.int64())],
         ["part", "sets", "sizes", "held", "grams", "found"])
 
 
@@ -218,17 +268,19 @@ def overlap_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     root = output_root(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = replace_table(texts.mapInArrow(
-        lambda b: _described(b, n), "doc_id long, n_shingles long, set_id long"), root, "shingle_sets")
+        lambda b: _described(b, n), "doc_id long, n_shingles long, set_id long, frequent array<long>, holders array<long>"), root, "shingle_sets")
     # As many fragments as keep each of them in memory, however many documents there are.
-    held = described.agg(F.sum("n_shingles")).first()[0] or 0
+    documents, held = described.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held // FRAGMENT_HELD))
+    common = _common(described, documents)
+    described = described.drop("frequent", "holders")
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies")))
 
     segments = "part int, sets array<long>, sizes array<int>, held array<int>, grams array<long>"
     candidates = replace_table(
-        texts.where("doc_id is not null").mapInArrow(lambda b: _cut_up(b, n, parts), segments)
-        .groupBy("part").applyInArrow(lambda t: _shared(t, parts), segments + ", found array<int>")
+        texts.where("doc_id is not null").mapInArrow(lambda b: _cut_up(b, n, parts, common), segments)
+        .groupBy("part").applyInArrow(lambda t: _shared(t, parts, common), segments + ", found array<long>")
         .groupBy("part").applyInArrow(lambda t: _candidates(t, percent),
                                       "set_id long, n_shingles long, n_first int, grams array<long>")
         .join(classes, "set_id").drop("set_id"), root, "shingle_candidates")
@@ -237,8 +289,10 @@ def overlap_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     leaders = first.groupBy("gram").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     ties = first.join(leaders, "gram").where("member <> leader").select("member", "leader").distinct()
     clusters = connected_components(ties, "member", "leader")
-    placed = block_pairs(candidates.join(clusters.withColumnRenamed("vertex", "member"), "member"),
-                         ["component"], BLOCK)
+    # Linked sets differ in size by a factor of 100 / percent at most, so by one level at most.
+    level = F.floor(F.log("n_shingles") / (math.log(100 / min(percent, 99)) + 1e-9)).cast("int")
+    placed = fitting_block_pairs(candidates.join(clusters.withColumnRenamed("vertex", "member"), "member"),
+                                 "component", level, BLOCK)
     links = replace_table(placed.groupBy("component", "i", "j").applyInArrow(
         lambda key, t: _compared(key, t, percent), LINKS), root, "shingle_links")
 

@@ -96,8 +96,10 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     different lengths never link.
     """
     spark, root = vectors.sparkSession, output_root(vectors.sparkSession)
+    # Single-precision vectors travel as they are; they are compared in double precision.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding"), "label")
+                          F.col("embedding").cast(kind).alias("embedding"), "label")
     sound = F.expr("""vec_id is not null and label is not null and exists(embedding, x -> x <> 0)
                       and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))""")
     named = rows.withColumn("vector_key", F.when(sound, F.xxhash64("label", "embedding")))
@@ -108,7 +110,7 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     planes, tables = tables_for(largest, threshold)
     signed = classes.select("member", "copies", "label", "embedding").mapInArrow(
         lambda b: _signed(b, planes, tables),
-        f"member long, copies long, label {dict(rows.dtypes)['label']}, embedding array<double>, codes array<int>")
+        f"member long, copies long, label {dict(rows.dtypes)['label']}, embedding {kind}, codes array<int>")
     met = signed.select("*", F.posexplode("codes").alias("number", "code"))
     links = replace_table(
         block_pairs(met, ["label", "number", "code"], BLOCK).groupBy("label", "number", "code", "i", "j")

@@ -38,6 +38,8 @@ def test_vector_links_equal_all_pairs(spark):
     assert len(pairs) > 100
     assert {k: (r.n_links, r.component_id, r.kept) for k, r in got.items()} == {
         k: (links[k], label[k], label[k] == k) for k in links}
+    single = frame.withColumn("embedding", frame.embedding.cast("array<float>"))
+    assert {r.vec_id: r.n_links for r in vector_duplicates(single).collect()} == links
 
 
 PAGE = """<html><head><title>t</title></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>
