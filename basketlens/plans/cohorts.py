@@ -7,6 +7,8 @@ NULL attributes) and a member with repeated records shows up once per record.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,27 @@ def cohort_by(cohort: DataFrame, households: DataFrame, attribute: str) -> DataF
         F.coalesce(F.sum(per_row), F.lit(0)).alias("n_households"))
 
 
+def cohort_counts(cohorts: dict[str, DataFrame], households: DataFrame,
+                  attributes: list[str] | None = None) -> DataFrame:
+    """``cohort, attribute, value, n_households``: ``cohort_by`` for several cohorts and attributes at once.
+
+    Values are text. The household table is read once and meets the members once.
+    """
+    attributes = attributes or PROFILE_ATTRIBUTES
+    members = reduce(DataFrame.unionByName, (
+        members.select(F.lit(name).alias("cohort"), F.col("hh_id").alias("member")).distinct()
+        for name, members in cohorts.items()))
+    records = households.groupBy("hh_id", *attributes).agg(F.count(F.lit(1)).alias("records"))
+    unmatched = {"hh_state": F.lit(1)}
+    cells = F.explode(F.array(*(
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"),
+                 F.coalesce("records", unmatched.get(a, F.lit(0))).alias("n"))
+        for a in attributes)))
+    return (members.join(records, F.col("member") == F.col("hh_id"), "left")
+            .select("cohort", cells.alias("cell")).groupBy("cohort", "cell.attribute", "cell.value")
+            .agg(F.sum("cell.n").alias("n_households")))
+
+
 def cohort_vs_population(cohort: DataFrame, households: DataFrame,
                          attributes: list[str] | None = None) -> DataFrame:
     """``attribute, value, cohort_share, population_share, lift`` per value.

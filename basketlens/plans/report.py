@@ -50,13 +50,19 @@ def list_reports(by_value: dict[str, DataFrame], by_key: dict[str, DataFrame]) -
             .select("report", "position", "item_1", "item_2", "value"))
 
 
-def yearly_report(panel: Panel, spend: DataFrame, single: DataFrame, top2: DataFrame) -> DataFrame:
-    """All reports; ``spend`` is ``retailer_spend``, ``single`` and ``top2`` the loyalist groups."""
+def _cohort_by(counts: DataFrame, group: str, attribute: str, households: DataFrame) -> DataFrame:
+    return counts.where((F.col("cohort") == group) & (F.col("attribute") == attribute)).select(
+        F.col("value").cast(households.schema[attribute].dataType).alias(attribute), "n_households")
+
+
+def yearly_report(panel: Panel, spend: DataFrame, single: DataFrame, top2: DataFrame,
+                  counts: DataFrame) -> DataFrame:
+    """All reports; ``spend`` is ``retailer_spend``, ``single`` and ``top2`` the loyalist groups,
+    ``counts`` their ``cohort_counts``."""
     households, products, trips, purchases = (panel.households, panel.products, panel.trips,
                                               panel.purchases)
-    by_value = {f"cohort_by_{name}_{group}": cohorts.cohort_by(members, households, attribute)
-                for group, members in (("single", single), ("top2", top2))
-                for name, attribute in COHORT_ATTRIBUTES.items()}
+    by_value = {f"cohort_by_{name}_{group}": _cohort_by(counts, group, attribute, households)
+                for group in ("single", "top2") for name, attribute in COHORT_ATTRIBUTES.items()}
     by_value |= {
         "loyalists_per_retailer_single": loyalty.loyalists_per_retailer(single),
         "loyalists_per_retailer_top2": loyalty.loyalists_per_retailer(
@@ -90,6 +96,8 @@ def yearly_report_job(spark: SparkSession, folder: str, out: str | None = None)
     single = replace_table(loyalty.single_retailer_loyalists(panel.trips, spend=spend), root,
                            "single_retailer_loyalists")
     top2 = replace_table(loyalty.loyalist_cohort(panel.trips, spend=spend), root, "loyalist_cohort")
-    report = replace_table(yearly_report(panel, spend, single, top2), root, "yearly_report")
+    counts = replace_table(cohorts.cohort_counts({"single": single, "top2": top2}, panel.households),
+                           root, "cohort_counts")
+    report = replace_table(yearly_report(panel, spend, single, top2, counts), root, "yearly_report")
     export_reports(report, root)
     return report.orderBy("report", "position")

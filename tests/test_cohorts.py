@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from basketlens.plans.cohorts import cohort_by, cohort_households
+from basketlens.plans.cohorts import PROFILE_ATTRIBUTES, cohort_by, cohort_counts, cohort_households
 from basketlens.sources.schemas import HOUSEHOLDS
 
 
@@ -29,3 +29,11 @@ def test_cohort_households_repeat_records_and_keep_unmatched(spark):
     assert [r.hh_id for r in rows].count(1) == 3
     assert [r.hh_id for r in rows].count(3) == 1
     assert sum(1 for r in rows if all(v is None for v in r)) == 1
+
+
+def test_counts_of_several_cohorts_equal_single_counts(spark):
+    cohort, households = _tables(spark)
+    cohorts = {"all": cohort, "third": cohort.where("hh_id = 3"), "nobody": cohort.where("hh_id = 9")}
+    got = {tuple(r) for r in cohort_counts(cohorts, households).collect()}
+    assert got == {(name, a, None if value is None else str(value), n) for name, members in cohorts.items()
+                   for a in PROFILE_ATTRIBUTES for value, n in cohort_by(members, households, a).collect()}
