@@ -26,11 +26,13 @@ def meet(rows: DataFrame, queries: DataFrame, rows_held: int, queries_held: int,
 
     Both sides should be stored tables: they are counted first, and rows are dealt
     out by their place in the files, which is the same whenever a task is repeated.
+    Block numbers have one type on both sides, as equal numbers of different types
+    are sent to different tasks.
     """
     n_rows, n_queries = _blocks(rows.count(), rows_held), _blocks(queries.count(), queries_held)
 
     def dealt(side: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return (side.withColumn(own, F.monotonically_increasing_id() % n)
+        return (side.withColumn(own, (F.monotonically_increasing_id() % n).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))).groupBy(*CELL))
 
     return (dealt(rows, "row_block", n_rows, "query_block", n_queries)

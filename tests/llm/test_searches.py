@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from basketlens.llm import reference_sql, vector_search
+from basketlens.llm import lexical_search as lexical, reference_sql, vector_search
 from basketlens.llm.lexical_search import lexical_search, lexical_search_job, resolved
 from basketlens.llm.vector_search import top_products, vector_search_job, whole_vectors
 
@@ -70,3 +70,22 @@ def test_lexical_search_of_odd_texts(spark):
     got = [(r.item_id, r.rank, r.doc_id) for r in lexical_search(frame, asked).orderBy("item_id", "rank").collect()]
     assert got == [(1, 1, 1), (1, 2, 1), (1, 3, 4), (3, 1, 5)]
     assert lexical_search(frame.where("false"), asked).count() == lexical_search(frame, asked.where("false")).count() == 0
+
+
+@pytest.fixture()
+def apart(spark):
+    """Small shuffle partitions stay apart, as those of large tables do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_every_block_of_documents_meets_every_question(spark, monkeypatch, apart):
+    monkeypatch.setattr(lexical, "DOCUMENTS_HELD", 5)
+    monkeypatch.setattr(lexical, "QUESTIONS_HELD", 2)
+    docs = spark.createDataFrame([(k, "red apple " + "tree " * (k % 7)) for k in range(60)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, "apple") for k in range(9)], "item_id long, text string")
+    got = [(r.item_id, r.doc_id) for r in lexical_search(docs, items, k=100).orderBy("item_id", "rank").collect()]
+    assert got == [(i, d) for i in range(9) for d in sorted(range(60), key=lambda d: (d % 7, d))]
