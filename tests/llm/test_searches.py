@@ -89,3 +89,11 @@ def test_every_block_of_documents_meets_every_question(spark, monkeypatch, apart
     items = spark.createDataFrame([(k, "apple") for k in range(9)], "item_id long, text string")
     got = [(r.item_id, r.doc_id) for r in lexical_search(docs, items, k=100).orderBy("item_id", "rank").collect()]
     assert got == [(i, d) for i in range(9) for d in sorted(range(60), key=lambda d: (d % 7, d))]
+
+
+def test_every_block_of_vectors_meets_every_query(spark, monkeypatch, apart):
+    monkeypatch.setattr(vector_search, "ROWS_HELD", 5)
+    monkeypatch.setattr(vector_search, "QUERIES_HELD", 2)
+    whole = spark.createDataFrame([(k, [k, 1]) for k in range(60)], "vec_id long, parts array<long>")
+    got = [(r.query_id, r.vec_id) for r in top_products(whole, whole.where("vec_id % 10 = 1"), k=59).orderBy("query_id", "rank").collect()]
+    assert got == [(q, v) for q in range(1, 60, 10) for v in range(59, -1, -1) if v != q]
