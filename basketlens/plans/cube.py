@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import income_group, is_private_label, month_of, ratio
@@ -28,33 +28,59 @@ def _with_subtotals(rows: DataFrame, names: list[str]) -> DataFrame:
         *(c for c in rows.columns if c not in names), "_kept.*", *(F.when(F.col(f"_kept.by_{n}"), F.col(n)).alias(n) for n in names))
 
 
+def _name(counted: str, chosen) -> str:
+    return "_".join([counted, *(c for c in CUBE if c in chosen)])
+
+
+def _counted_once(rows: DataFrame, counted: str, within: list[str], *orders: list[str]) -> DataFrame:
+    """For every beginning of an order, a column that is 1 on one row per value of ``within`` and those columns, else 0."""
+    for order in orders:
+        window, own = Window.partitionBy(*within).orderBy(*order), {}
+        for n in range(len(order) + 1):
+            values = F.struct(F.lit(0), *order[:n])
+            own.setdefault(_name(counted, order[:n]), F.when(values.eqNullSafe(F.lag(values).over(window)), 0).otherwise(1))
+        rows = rows.select("*", *(flag.alias(name) for name, flag in own.items() if name not in rows.columns))
+    return rows
+
+
 def spend_cube(lines: DataFrame, products: DataFrame, households: DataFrame) -> DataFrame:
     """``grouped_by``, the columns of ``CUBE``, ``n_lines, n_trips, n_households, units, spend, private_label_spend``.
 
     One row per selection of the four columns (``grouped_by`` names it) and
     combination of values; ``households`` has one row per id. Distinct trips and
-    households are counted without a distinct count: a trip lies in one month and
-    one household, so after one grouping by trip the months and incomes can be
-    added up, and after one by household the incomes. Each step reads what the
-    one before has already summed.
+    households are counted without a distinct count: one row of each trip or
+    household stands for it, for every selection another. A trip lies in one month
+    and one household, and a household has one income, so these marks add up. Lines
+    are dealt out by household once, and only the finest cells are multiplied by
+    the subtotals.
     """
-    def group(rows: DataFrame, *counted: str, **new) -> DataFrame:
-        keys = [c for c in rows.columns if c in CUBE or c.startswith("by_") or c in ("trip_id", "hh_id") and c not in new]
-        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in (*SUMS, *counted)))
-
     paid = F.coalesce("price_paid", F.lit(0).cast("decimal(12,2)"))
     kinds = products.select("prod_id", F.upper("department").alias("department"), "category",
                             F.coalesce(is_private_label("brand"), F.lit(False)).alias("own"))
+    incomes = households.select("hh_id", income_group("hh_income").alias("income_group"))
     detail = (lines.select("trip_id", "hh_id", "prod_id", month_of("trip_date").alias("month"),
                            F.coalesce("quantity", F.lit(0)).cast("long").alias("units"), paid.alias("spend"))
-              .join(kinds, "prod_id", "left")
-              .withColumn("n_lines", F.lit(1)).withColumn("private_label_spend", F.when(F.col("own"), F.col("spend")).otherwise(0))
-              .select("trip_id", "hh_id", "month", "department", "category", *SUMS))
-    per_trip = group(_with_subtotals(detail, ["department", "category"]))
-    per_household = group(_with_subtotals(per_trip.drop("trip_id").withColumn("n_trips", F.lit(1)), ["month"]), "n_trips")
-    incomes = households.select("hh_id", income_group("hh_income").alias("income_group"))
-    known = per_household.join(incomes, "hh_id", "left").drop("hh_id").withColumn("n_households", F.lit(1))
-    cells = group(_with_subtotals(known, ["income_group"]), "n_trips", "n_households")
+              .join(kinds, "prod_id", "left").drop("prod_id").repartition("hh_id")
+              .withColumn("n_lines", F.lit(1)).withColumn("private_label_spend", F.when(F.col("own"), F.col("spend")).otherwise(0)).drop("own"))
+    trips = _counted_once(detail, "trips", ["hh_id", "trip_id"], ["department", "category"], ["category"])
+
+    def group(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in (*keys, "hh_id", "trip_id")))
+
+    per_household = _counted_once(group(trips, "hh_id", "month", "department", "category"), "households", ["hh_id"],
+                                  ["month", "department", "category"], ["department", "category"], ["category", "month"])
+    finest = group(per_household.join(incomes, "hh_id", "left"), *CUBE)
+    selected = _with_subtotals(finest, CUBE)
+
+    def marks(counted: str, names: list[str]):
+        """The marks that belong to a row's selection."""
+        found = [(chosen, _name(counted, chosen)) for n in range(len(names), -1, -1) for chosen in itertools.combinations(names, n)]
+        return F.coalesce(*(F.when(F.array(*(F.col(f"by_{c}") for c in names)) == F.array(*(F.lit(c in chosen) for c in names)), F.col(name))
+                            for chosen, name in found))
+
+    cells = group(selected.select(*(f"by_{c}" for c in CUBE), *CUBE, *SUMS, marks("trips", ["department", "category"]).alias("n_trips"),
+                                  marks("households", ["department", "category", "month"]).alias("n_households")),
+                  *(f"by_{c}" for c in CUBE), *CUBE)
     names = F.concat_ws(",", *(F.when(F.col(f"by_{n}"), F.lit(n)) for n in CUBE))
     return cells.select(names.alias("grouped_by"), *CUBE, "n_lines", "n_trips", "n_households", "units",
                         *(F.col(c).cast(MONEY_SUM).alias(c) for c in ("spend", "private_label_spend")))

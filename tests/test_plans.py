@@ -12,6 +12,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketlens.plans.cube import spend_cube
+from basketlens.sources.schemas import HOUSEHOLDS, PRODUCTS
+
 MODULES = ["profile", "cadence", "loyalty", "cohorts", "private_label", "quality", "summary",
            "segments", "lapse", "lines", "loyalist_mix", "report"]
 FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -67,3 +70,15 @@ def test_check_reaches_windows_of_the_analyses(spark, data_root):
     windows = [n for n in plan_nodes(df._jdf.queryExecution().executedPlan())
                if n.nodeName() == "Window"]
     assert windows and all(not w.partitionSpec().isEmpty() for w in windows)
+
+
+def test_subtotals_of_the_cube_are_not_shuffled_per_trip_or_household(spark):
+    lines = spark.sql("""select id as trip_id, id % 3 as hh_id, id as prod_id, date'2004-03-01' as trip_date, 1 as quantity,
+                         cast(2 as decimal(12,2)) as price_paid from range(9)""")
+    product, household = [(1, *[None] * (len(PRODUCTS) - 1))], [(1, *[None] * (len(HOUSEHOLDS) - 1))]
+    found = spend_cube(lines, spark.createDataFrame(product, PRODUCTS), spark.createDataFrame(household, HOUSEHOLDS))
+    shuffles = [n.toString().split("\n")[0] for n in plan_nodes(found._jdf.queryExecution().executedPlan()) if n.nodeName() == "Exchange"]
+    assert any("hh_id" in s for s in shuffles)
+    assert not any("by_" in s and ("hh_id" in s or "trip_id" in s) for s in shuffles)
+    total = found.where("grouped_by = ''").first()
+    assert (total.n_lines, total.n_trips, total.n_households, total.spend) == (9, 9, 3, 18)
