@@ -76,9 +76,10 @@ def main_retailers(days: list[dict[int, int]], penalty: Fraction) -> list[int]:
 def _moves(batches: Iterator[pa.RecordBatch], penalty: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for household, visits in zip(batch.column("hh_id").to_pylist(), batch.column("visits").to_pylist()):
+        # one household at a time, as Python objects take many times the room of the batch
+        for household, visits in zip(batch.column("hh_id").to_pylist(), batch.column("visits")):
             by_day: dict[dt.date, dict[int, int]] = {}
-            for visit in visits:
+            for visit in visits.as_py():
                 by_day.setdefault(visit["trip_date"], {})[visit["retailer"]] = visit["cents"]
             chosen = main_retailers(list(by_day.values()), penalty)
             shares, dates = [], list(by_day)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.plans.household_table import matched_loyalists, share_intervals
-from basketlens.plans.tenure import lapse_survival, main_retailers, retailer_defection
+from basketlens.plans.tenure import _moves, lapse_survival, main_retailers, retailer_defection
 from basketlens.sources.schemas import TRIPS
 
 FACTS = ("hh_id long, hh_income int, hh_size int, income_group int, n_trips long, spend decimal(22,2), n_lines long, line_spend decimal(22,2), "
@@ -122,3 +124,13 @@ def test_planted_moves_are_found(spark):
         got = retailer_defection(_trips(spark, [(*r[:3], r[3] * scale) for r in rows])).collect()
         assert [tuple(r)[:4] for r in got] == [(1, dt.date(2004, 1, 1) + dt.timedelta(days=150), 7, 3)]
         assert got[0].old_share == pytest.approx(600 / 625)
+
+
+def test_moves_hold_one_household_in_memory():
+    visits = [{"trip_date": dt.date(2004, 1, 1) + dt.timedelta(days=k), "retailer": 1 + k // 50, "cents": 100_000 + k} for k in range(100)]
+    batch = pa.table({"hh_id": range(400), "visits": pa.array([visits] * 400)}).to_batches()[0]
+    tracemalloc.start()
+    found = [b.num_rows for b in _moves(iter([batch]), Fraction(1, 5))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [400] and peak < 1_000_000
