@@ -36,7 +36,6 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
                        and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))""")
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                            F.col("embedding").cast("array<double>").alias("embedding")).where(usable)
-            .groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
             .select("vec_id", F.transform("embedding", lambda x: F.floor(x * scale).cast("long")).alias("parts")))
 
 
@@ -105,11 +104,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with the highest inner products.
 
     Both tables hold ``vec_id`` and ``parts`` (array of whole numbers), as
-    ``whole_vectors`` makes them, each id once, and should be stored. Equal scores go to
-    the smaller id. A query never finds its own id, nor vectors of another length;
-    where fewer than ``k`` are left, all are returned. Scores stop at the limits of
-    64 bits.
+    ``whole_vectors`` makes them, and ``vectors`` should be stored. Every row of
+    ``vectors`` can be found, also where an id repeats; queries of one id are one query.
+    Equal scores go to the smaller id. A query never finds its own id, nor vectors of
+    another length; where fewer than ``k`` are left, all are returned. Scores stop at the
+    limits of 64 bits.
     """
+    queries = replace_table(queries.groupBy("vec_id").agg(F.max("parts").alias("parts")), output_root(vectors.sparkSession), "search_queries")
     lists = meet(vectors, queries, ROWS_HELD, QUERIES_HELD, lambda r, q: _listed(r, q, k), "query_id long, score long")
     cutoffs = lists.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1)).alias("cutoff"))

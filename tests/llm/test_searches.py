@@ -97,3 +97,10 @@ def test_every_block_of_vectors_meets_every_query(spark, monkeypatch, apart):
     whole = spark.createDataFrame([(k, [k, 1]) for k in range(60)], "vec_id long, parts array<long>")
     got = [(r.query_id, r.vec_id) for r in top_products(whole, whole.where("vec_id % 10 = 1"), k=59).orderBy("query_id", "rank").collect()]
     assert got == [(q, v) for q in range(1, 60, 10) for v in range(59, -1, -1) if v != q]
+
+
+def test_every_row_of_a_repeated_vector_is_found(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [4.0, 1.0]), (3, [1.0, 1.0])]
+    whole = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
+    got = [tuple(r) for r in top_products(whole, whole.where("vec_id = 0"), k=4).orderBy("rank").collect()]
+    assert got == [(0, 1, 2, 4), (0, 2, 1, 3), (0, 3, 2, 2), (0, 4, 2, 2)]
