@@ -15,7 +15,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,6 @@ from basketlens.sources.store import replace_table
 DIFFERENT_SHARE = 0.1
 #: Comparisons it takes to find template inside an element marked as the article.
 SURE = 4
-#: Pairs of children that are weighed against each other; longer lists are matched in order of their tags.
-PAIRS = 1_000_000
 
 # Attributes may hold > in quotes. No part can run past the next tag, so markup that never ends costs no more.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>""", re.S)
@@ -185,74 +185,117 @@ def wrapper_tree(text: str) -> Node:
     return path[0]
 
 
-def _candidates(a: Node, b: Node) -> list[tuple[int, int]]:
-    """Places of children that may match: equal tags, in long lists only the k-th with the k-th of a tag."""
-    if len(a.children) * len(b.children) <= PAIRS:
-        return [(i, j) for i, x in enumerate(a.children) for j, y in enumerate(b.children) if x.tag == y.tag]
-    places: dict[str, list[int]] = {}
-    for j in range(len(b.children) - 1, -1, -1):
-        places.setdefault(b.children[j].tag, []).append(j)
-    found, last = [], -1
-    for i, x in enumerate(a.children):
-        while (left := places.get(x.tag)) and left[-1] <= last:
-            left.pop()
-        if left:
-            found.append((i, last := left.pop()))
-    return found
-
-
-def _best_chain(a: Node, b: Node, pairs: list[tuple[int, int]], scores: dict) -> tuple[int, list[tuple[int, int]]]:
-    """The pairs of children, in order on both sides, whose matches add up to the most."""
-    if len(pairs) < 2:
-        return sum(scores[id(a.children[i]), id(b.children[j])] for i, j in pairs), pairs
-    if len(a.children) * len(b.children) > PAIRS:
-        return sum(scores[id(a.children[i]), id(b.children[j])] for i, j in pairs), pairs
-    width = len(b.children) + 1
-    row, rows, at = [0] * width, [[0] * width], 0
-    for i in range(len(a.children)):
-        new, best = row[:], 0
-        gains = {}
-        while at < len(pairs) and pairs[at][0] == i:
-            j = pairs[at][1]
-            gains[j + 1] = scores[id(a.children[i]), id(b.children[j])]
-            at += 1
-        for j in range(1, width):
-            best = max(best, row[j], row[j - 1] + gains[j] if j in gains else 0)
-            new[j] = best
-        rows.append(row := new)
-    chain, j = [], width - 1
-    for i in range(len(a.children), 0, -1):
-        if rows[i][j] == rows[i - 1][j]:
-            continue
-        while rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        chain.append((i - 1, j - 1))
-        j -= 1
-    return row[-1], chain[::-1]
+class Level:
+    """The nodes of one depth of a wrapper as arrays in page order, with an empty place in front.
+
+    ``start`` grows from parent to parent by more than the children of one can score, so one running
+    maximum over ``start`` plus score serves the children of every parent at once.
+    """
+
+    def __init__(self, nodes: list[Node], parents: list[int], room: np.ndarray):
+        self.nodes, self.parents = [None, *nodes], [-1, *parents]
+        self.start = np.concatenate([[0], (np.cumsum(room) - room)[parents]]).astype(np.int32)
+        tags = np.array([None, *(n.tag for n in nodes)], object)
+        self.same = {tag: (tags == tag).astype(np.int32) for tag in {n.tag for n in nodes}}
+        ends = np.cumsum([0, *(len(n.children) for n in nodes)])
+        self.last = np.where([False, *(bool(n.children) for n in nodes)], ends, 0)
+        self.numbers = {name: k for k, name in enumerate({n.name for n in nodes if n.text is not None}, 1)}
+        self.texts = np.array([0, *(self.numbers.get(n.name, 0) for n in nodes)], np.int32)
+
+
+@lru_cache(maxsize=256)
+def _levels(wrapper: Node) -> list[Level]:
+    found, nodes, parents = [], [wrapper], [0]
+    while nodes:
+        found.append((nodes, parents))
+        parents = [k for k, n in enumerate(nodes, 1) for _ in n.children]
+        nodes = [child for n in nodes for child in n.children]
+    levels, below = [], np.zeros(len(found[-1][0]) + 1)
+    for depth in range(len(found) - 1, -1, -1):
+        nodes, parents = found[depth]
+        below = np.bincount(parents, 1 + below[1:], len(found[depth - 1][0]) + 1 if depth else 1)
+        levels.append(Level(nodes, parents, 2 * below + 1))
+    return levels[::-1]
+
+
+def _matched(steps: list[tuple[Node, int, int]], levels: list[Level], rows: list) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Match nodes, children before parents, with all nodes of their depth in the wrapper.
+
+    ``rows[d]`` has the best score of the children so far of the open node above depth d, up to each
+    place of the wrapper. Returns that row before and after each node.
+    """
+    changes = []
+    for node, depth, _ in steps:
+        level, inner = levels[depth], rows[depth + 1]
+        gain = level.same[node.tag]
+        if node.text is not None and node.name in level.numbers:
+            gain = gain + (level.texts == level.numbers[node.name])
+        elif inner is not None:
+            gain = gain * (1 + (inner - levels[depth + 1].start).take(level.last))
+            rows[depth + 1] = None
+        row = level.start if rows[depth] is None else rows[depth]
+        new = np.maximum(row[:-1], level.start[1:])
+        new += gain[1:]
+        rows[depth] = after = row.copy()
+        np.maximum(new, row[1:], out=after[1:])
+        np.maximum.accumulate(after, out=after)
+        changes.append((row, after))
+    return changes
+
+
+def _copies(a: Node, b: Node) -> bool:
+    stack = [(a, b)]
+    while stack:
+        x, y = stack.pop()
+        if x.tag != y.tag or x.name != y.name or len(x.children) != len(y.children):
+            return False
+        stack += zip(x.children, y.children)
+    return True
 
 
 def aligned(page: Node, wrapper: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Score of the best alignment of two trees by simple tree matching, and the blocks that it pairs.
 
     Two nodes match if their tags are equal and their parents match, in the order of the page. The
-    alignment has the most matching nodes; blocks of equal text count twice. Levels are worked off
-    from the deepest up, so nesting may be of any depth.
+    alignment has the most matching nodes; blocks of equal text count twice. Scores are kept for a
+    stretch of the page at a time and worked out again for the stretches before, so memory grows with
+    the wrapper times the root of the page's length.
     """
-    levels, scores = [[(page, wrapper, _candidates(page, wrapper))]], {}
-    while levels[-1]:
-        levels.append([(x, y, _candidates(x, y)) for a, b, pairs in levels[-1] for i, j in pairs
-                       for x, y in [(a.children[i], b.children[j])]])
-    for level in reversed(levels):
-        for a, b, pairs in level:
-            scores[id(a), id(b)] = 1 + (a.name == b.name if a.text is not None else _best_chain(a, b, pairs, scores)[0])
-    found, open_pairs = [], [(page, wrapper)]
-    known = {(id(a), id(b)): pairs for level in levels for a, b, pairs in level}
-    while open_pairs:
-        a, b = open_pairs.pop()
-        if a.text is not None:
-            found.append((a, b))
-        open_pairs += [(a.children[i], b.children[j]) for i, j in _best_chain(a, b, known[id(a), id(b)], scores)[1]]
-    return scores[id(page), id(wrapper)], found
+    levels = _levels(wrapper)
+    if _copies(page, wrapper):
+        pairs = [(a, b) for (a, *_), (b, *_) in zip(blocks(page), blocks(wrapper))]
+        return sum(len(level.nodes) - 1 for level in levels) + len(pairs), pairs
+    steps, stack = [], [(page, 0, -1)]
+    while stack:
+        node, depth, _ = step = stack.pop()
+        if depth + 1 < len(levels):
+            tags = levels[depth + 1].same
+            stack += [(child, depth + 1, len(steps)) for child in node.children if child.tag in tags]
+        steps.append(step)
+    stretch = 256 + isqrt(len(steps))
+    ends = range(len(steps), 0, -stretch)
+    rows, saved = [None] * (len(levels) + 1), []
+    for end in ends:
+        saved.append(rows[:])
+        changes = _matched(steps[max(end - stretch, 0):end][::-1], levels, rows)
+    score = int(changes[-1][1][1] - levels[0].start[1])
+    found, places = [], {-1: (0, 1)}
+    for end in reversed(ends):
+        rows = saved.pop()
+        first = max(end - stretch, 0)
+        if first:
+            changes = _matched(steps[first:end][::-1], levels, rows)
+        for k, (before, after) in zip(range(first, end), reversed(changes)):
+            node, depth, parent = steps[k]
+            matched, at = places.get(parent, (0, 0))
+            if levels[depth].parents[at] != matched or after[at] == before[at]:
+                continue
+            at = int(after.searchsorted(after[at]))
+            places[parent] = matched, at - 1
+            places[k] = at, int(levels[depth].last[at])
+            if node.text is not None:
+                found.append((node, levels[depth].nodes[at]))
+    return score, found[::-1]
 
 
 def main_text(page: Node, template: set[int] = frozenset()) -> str:

@@ -50,6 +50,15 @@ def test_matching_equals_the_recursive_definition():
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(places, places[1:]))
 
 
+def test_long_lists_are_aligned_like_short_ones():
+    """Items added in front and in the middle of over a thousand others don't shift the rest."""
+    items = [f"<li>item {k}</li>" for k in range(1200)]
+    longer = ["<li>new</li>", *items[:600], "<li>newer</li>", *items[600:]]
+    score, pairs = aligned(page_tree("".join(longer)), page_tree("".join(items)))
+    assert [a.text for a, _ in pairs] == [b.text for _, b in pairs] == [f"item {k}" for k in range(1200)]
+    assert score == 1 + 3 * 1200
+
+
 def test_template_without_any_marks(spark):
     """Two pages of plain divs: menu and legal text stay the same, the longer legal text included."""
     legal = "All trademarks belong to their owners. " * 40
