@@ -42,28 +42,39 @@ def _decimals_within(raw: Column, scale: int) -> Column:
     return raw.rlike(NUMBER) & F.coalesce(zero | (written - shift <= scale), F.lit(False))
 
 
+def _judged(raw: Column, data_type: T.DataType, scale: int) -> Column:
+    """A number in any notation, or NULL if it isn't one or has more decimals than its type.
+
+    Few fields need it. As a function of an array's element it stays out of the code that runs for
+    every row, which would otherwise be too long for the JVM to compile.
+    """
+    def exact(text: Column) -> Column:
+        return F.when(_decimals_within(text, scale), text.try_cast("decimal(38,8)").try_cast(data_type))
+
+    return F.get(F.transform(F.array(raw), exact), F.lit(0))
+
+
 def parse_field(raw: Column, name: str, data_type: T.DataType) -> Column:
     """Parse one text field into ``data_type`` or raise on malformed text.
 
     Integers may be written as ``12.0`` or ``1e+05``: they go through an exact
     decimal and must have no fraction. Money must have at most two decimals.
-    Dates must be ``yyyy-mm-dd``.
+    Dates must be ``yyyy-mm-dd``. Plainly written numbers, nearly all of a delivery,
+    are told by one pattern and cast directly.
     """
     if isinstance(data_type, T.StringType):
         return raw
     if isinstance(data_type, (T.IntegerType, T.LongType)):
-        value = raw.try_cast("decimal(38,8)").try_cast(data_type)
-        ok = value.isNotNull() & _decimals_within(raw, 0)
+        value = (F.when(raw.rlike(r"^-?\d+(\.0+)?\z"), F.substring_index(raw, ".", 1).try_cast(data_type))
+                 .otherwise(_judged(raw, data_type, 0)))
     elif isinstance(data_type, T.DecimalType):
-        value = raw.try_cast("decimal(38,8)").try_cast(data_type)
-        ok = value.isNotNull() & _decimals_within(raw, data_type.scale)
+        value = (F.when(raw.rlike(rf"^-?\d+(\.\d{{1,{data_type.scale}}})?\z"), raw.try_cast(data_type))
+                 .otherwise(_judged(raw, data_type, data_type.scale)))
     elif isinstance(data_type, T.DoubleType):
-        value = raw.try_cast("double")
-        ok = raw.rlike(NUMBER) & (F.abs(value) < float("inf"))
+        number = raw.try_cast("double")
+        value = F.when(raw.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
     elif isinstance(data_type, T.DateType):
-        value = raw.try_cast("date")
-        ok = value.isNotNull() & raw.rlike(r"^\d{4}-\d{2}-\d{2}\z")
+        value = F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}\z"), raw.try_cast("date"))
     else:
         raise TypeError(f"no parser for {data_type}")
-    return F.when(raw.isNull(), F.lit(None).cast(data_type)).when(ok, value).otherwise(
-        _fail(name, raw).cast(data_type))
+    return F.when(raw.isNotNull(), F.coalesce(value, _fail(name, raw).cast(data_type)))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import parse_field
-from basketlens.sources.loader import append_csv, committed_loads, load_tables, read_loaded_table
+from basketlens.sources.loader import append_csv, committed_loads, load_tables, read_loaded_table, read_panel_csv
 from basketlens.sources.schemas import SCHEMAS
 
 # Made-up delivery rows for the test: quoted commas and quotes, white space,
@@ -96,6 +97,15 @@ def test_unparseable_value_fails_the_load(spark, scratch, bad_line):
     assert committed_loads(spark, target) == {}
 
 
+@pytest.mark.parametrize("name", ["purchases"])
+def test_row_code_is_short_enough_to_be_compiled(spark, scratch, capsys, name):
+    """The JVM only interprets methods of over 8,000 bytes, which makes a load many times slower."""
+    read_panel_csv(spark, _write(scratch, f"{name}.csv", "header\n"), name).explain("codegen")
+    shown = capsys.readouterr().out
+    assert "WholeStageCodegen" in shown
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", shown))
+
+
 def test_same_load_id_commits_once(spark, scratch):
     paths = {"trips": _write(scratch, "trips.csv", TRIPS_CSV),
              "purchases": _write(scratch, "purchases.csv", PURCHASES_CSV)}
