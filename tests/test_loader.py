@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import parse_field
-from basketlens.sources.loader import append_csv, committed_loads, load_tables, read_loaded_table, read_panel_csv
+from basketlens.sources.loader import PANEL_TABLES, append_csv, committed_loads, load_tables, read_loaded_table, read_panel_csv
 from basketlens.sources.schemas import SCHEMAS
 
 # Made-up delivery rows for the test: quoted commas and quotes, white space,
@@ -97,7 +97,7 @@ def test_unparseable_value_fails_the_load(spark, scratch, bad_line):
     assert committed_loads(spark, target) == {}
 
 
-@pytest.mark.parametrize("name", ["purchases"])
+@pytest.mark.parametrize("name", PANEL_TABLES)
 def test_row_code_is_short_enough_to_be_compiled(spark, scratch, capsys, name):
     """The JVM only interprets methods of over 8,000 bytes, which makes a load many times slower."""
     read_panel_csv(spark, _write(scratch, f"{name}.csv", "header\n"), name).explain("codegen")
