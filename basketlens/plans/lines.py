@@ -14,7 +14,7 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (PRIVATE_LABEL_BRAND, WINDOW_END, exceeds_share,
@@ -38,9 +38,14 @@ def usable_lines(purchases: DataFrame, clean_trips: DataFrame) -> DataFrame:
     """Distinct purchase lines with the household, date and store of their trip.
 
     Lines are dealt out by trip before copies go, so one shuffle serves the
-    de-duplication, the join with trips and any later grouping by trip.
+    de-duplication, the join with trips and any later grouping by trip. One sort
+    serves them too: it puts copies side by side, so no task keeps its lines in a
+    hash table, and it can spill.
     """
-    return purchases.repartition("trip_id").distinct().join(clean_trips.drop("total_spent"), "trip_id")
+    others = [c for c in purchases.columns if c != "trip_id"]
+    copy = F.row_number().over(Window.partitionBy("trip_id", *others).orderBy("trip_id"))
+    once = purchases.repartition("trip_id").withColumn("copy", copy).where("copy = 1").drop("copy")
+    return once.join(clean_trips.drop("total_spent"), "trip_id")
 
 
 def purchase_facts(lines: DataFrame, products: DataFrame, households: DataFrame,
