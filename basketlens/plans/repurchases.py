@@ -30,10 +30,12 @@ def price_response(lines: DataFrame, products: DataFrame) -> DataFrame:
     Each purchase (a household's lines of one product on one day) against the same
     household's last one before, by whether the unit price went up, down or stayed
     the same. Prices are compared exactly, by cross-multiplying. A household buys a
-    product on 366 days at most, so the look back stays in small groups, and results
-    are summed per product before they meet the departments.
+    product on 366 days at most, so the look back stays in small groups; lines are dealt
+    out by these groups once, for the daily sums and the look back. Results are summed
+    per product before they meet the departments.
     """
-    bought = (lines.where((F.col("quantity") > 0) & (F.col("price_paid") > 0)).groupBy("hh_id", "prod_id", "trip_date")
+    bought = (lines.where((F.col("quantity") > 0) & (F.col("price_paid") > 0))
+              .select("hh_id", "prod_id", "trip_date", "quantity", "price_paid").repartition("hh_id", "prod_id").groupBy("hh_id", "prod_id", "trip_date")
               .agg(F.sum("quantity").alias("units"), F.sum("price_paid").alias("paid")))
     now = F.struct("trip_date", "units", "paid")
     pairs = (bought.withColumn("before", F.lag(now).over(Window.partitionBy("hh_id", "prod_id").orderBy("trip_date")))
