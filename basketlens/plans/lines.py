@@ -48,6 +48,14 @@ def usable_lines(purchases: DataFrame, clean_trips: DataFrame) -> DataFrame:
     return once.join(clean_trips.drop("total_spent"), "trip_id")
 
 
+def repeated_lines(purchases: DataFrame, clean_trips: DataFrame) -> DataFrame:
+    """Like ``usable_lines``, but with copies, for answers that repeated lines don't change.
+
+    Telling copies apart takes every column; without that, only those that an answer reads are shuffled.
+    """
+    return purchases.join(clean_trips.drop("total_spent"), "trip_id")
+
+
 def purchase_facts(lines: DataFrame, products: DataFrame, households: DataFrame,
                    brand: str = PRIVATE_LABEL_BRAND) -> DataFrame:
     """``FACT_COLUMNS`` of every usable line; ``households`` has one row per id."""
@@ -230,10 +238,10 @@ def basket_rules(baskets: DataFrame, min_support=MIN_SUPPORT,
 
 # ---- jobs over a panel folder -------------------------------------------------
 
-def lines_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Usable lines and products of a panel folder."""
+def lines_and_products(spark: SparkSession, folder: str, repeats: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Usable lines, with copies if ``repeats``, and products of a panel folder."""
     clean, _ = split_trips(read_table(spark, folder, "trips"))
-    return (usable_lines(read_table(spark, folder, "purchases"), clean),
+    return ((repeated_lines if repeats else usable_lines)(read_table(spark, folder, "purchases"), clean),
             read_table(spark, folder, "products"))
 
 

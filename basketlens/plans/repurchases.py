@@ -90,7 +90,7 @@ def deal_spells(lines: DataFrame, products: DataFrame, gap: int = SPELL_GAP, spa
 def daily_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``hh_id, number, modules``: what a household bought on each shopping day, days numbered in order."""
     modules = products.where(F.col("module").isNotNull()).select("prod_id", "module")
-    baskets = (lines.where(F.coalesce(F.col("quantity") > 0, F.lit(True))).select("hh_id", "trip_date", "prod_id").distinct()
+    baskets = (lines.where(F.coalesce(F.col("quantity") > 0, F.lit(True))).select("hh_id", "trip_date", "prod_id")
                .join(modules, "prod_id").groupBy("hh_id", "trip_date").agg(F.collect_set("module").alias("modules")))
     return baskets.select("hh_id", F.row_number().over(Window.partitionBy("hh_id").orderBy("trip_date")).alias("number"), "modules")
 
@@ -102,32 +102,34 @@ def purchase_sequences(baskets: DataFrame, min_support=MIN_SUPPORT) -> DataFrame
     order, and is frequent if that is so for ``min_support`` of all baskets. A
     sequence can only be frequent if the one without its last module is, so each
     round extends the places where frequent ones ended by the next basket. Rounds
-    end when nothing is frequent any more. ``baskets`` should be a stored table.
+    end when nothing is frequent any more. Places hold numbers for modules and
+    sequences; their texts are only in the small tables of frequent ones. ``baskets``
+    should be a stored table.
     """
     spark, root = baskets.sparkSession, output_root(baskets.sparkSession)
     total = baskets.count()
     least = max(math.ceil(Decimal(str(min_support)) * total), 1)
 
-    def frequent(places: DataFrame) -> DataFrame:
-        return places.groupBy("modules").agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= least)
-
+    n, enough = F.count(F.lit(1)).alias("n_baskets"), F.col("n_baskets") >= least
     single = baskets.select("hh_id", "number", F.explode("modules").alias("module"))
-    counts = replace_table(frequent(single.select(F.array("module").alias("modules"))), root, "module_baskets")
-    known = counts.select(F.col("modules")[0].alias("module"), F.col("n_baskets").alias("n_last"))
-    items = replace_table(single.join(known.select("module"), "module"), root, "frequent_items")
-    ends, before = items.select("hh_id", "number", F.array("module").alias("modules")), counts
+    known = replace_table(single.groupBy("module").agg(n).where(enough).withColumn("item", F.monotonically_increasing_id()), root, "module_baskets")
+    items = replace_table(single.join(known.select("module", "item"), "module").select("hh_id", "number", "item"), root, "frequent_items")
+    last = known.select("item", "module", F.col("n_baskets").alias("n_last"))
+    ends = items.withColumnRenamed("item", "sequence")
+    before = known.select(F.col("item").alias("sequence"), F.array("module").alias("start"), F.col("n_baskets").alias("n_before"))
     found = spark.createDataFrame([], "modules array<string>, n_baskets long, support double, confidence double, lift double")
     while not before.isEmpty():
-        following = items.select("hh_id", (F.col("number") - 1).alias("number"), "module")
-        places = (ends.join(following, ["hh_id", "number"])
-                  .select("hh_id", (F.col("number") + 1).alias("number"), F.array_append("modules", F.col("module")).alias("modules")))
-        longer = replace_table(frequent(places), root, "frequent_sequences")
+        following = items.select("hh_id", (F.col("number") - 1).alias("number"), "item")
+        places = ends.join(following, ["hh_id", "number"])
+        longer = (places.groupBy("sequence", "item").agg(n).where(enough).join(before, "sequence").join(last, "item")
+                  .withColumn("modules", F.array_append("start", F.col("module"))).withColumn("longer", F.monotonically_increasing_id()))
+        longer = replace_table(longer, root, "frequent_sequences")
         confidence = ratio("n_baskets", "n_before")
-        rules = (longer.withColumn("start", F.expr("slice(modules, 1, size(modules) - 1)")).withColumn("module", F.element_at("modules", -1))
-                 .join(before.select(F.col("modules").alias("start"), F.col("n_baskets").alias("n_before")), "start").join(known, "module"))
-        found = found.unionByName(rules.select("modules", "n_baskets", (F.col("n_baskets") / F.lit(total)).alias("support"),
-                                               confidence.alias("confidence"), (confidence * total / F.col("n_last")).alias("lift")))
-        ends, before = replace_table(places.join(longer.select("modules"), "modules"), root, "sequence_ends"), longer
+        found = found.unionByName(longer.select("modules", "n_baskets", (F.col("n_baskets") / F.lit(total)).alias("support"),
+                                                confidence.alias("confidence"), (confidence * total / F.col("n_last")).alias("lift")))
+        ends = replace_table(places.join(longer.select("sequence", "item", "longer"), ["sequence", "item"])
+                             .select("hh_id", (F.col("number") + 1).alias("number"), F.col("longer").alias("sequence")), root, "sequence_ends")
+        before = longer.select(F.col("longer").alias("sequence"), F.col("modules").alias("start"), F.col("n_baskets").alias("n_before"))
     return found
 
 
@@ -141,5 +143,5 @@ def deal_spells_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_sequences_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the baskets once; every round reads them."""
-    baskets = daily_baskets(*lines_and_products(spark, folder))
+    baskets = daily_baskets(*lines_and_products(spark, folder, repeats=True))
     return purchase_sequences(replace_table(baskets, out or output_root(spark), "daily_baskets"))
