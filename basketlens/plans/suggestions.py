@@ -21,10 +21,13 @@ RANK, ITERATIONS, REGULARISATION, CONFIDENCE = 8, 10, 1.0, 1.0
 
 
 def module_days(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """``hh_id, module, n_days``: on how many days a household bought a module."""
+    """``hh_id, module, n_days``: on how many days a household bought a module.
+
+    Repeated lines change nothing. One shuffle by household and module serves finding the days and counting them.
+    """
     modules = products.where(F.col("module").isNotNull()).select("prod_id", "module")
-    days = (lines.where(F.coalesce(F.col("quantity") > 0, F.lit(True))).select("hh_id", "trip_date", "prod_id").distinct()
-            .join(modules, "prod_id").select("hh_id", "module", "trip_date").distinct())
+    days = (lines.where(F.coalesce(F.col("quantity") > 0, F.lit(True))).select("hh_id", "trip_date", "prod_id")
+            .join(modules, "prod_id").select("hh_id", "module", "trip_date").repartition("hh_id", "module").distinct())
     return days.groupBy("hh_id", "module").agg(F.count(F.lit(1)).alias("n_days"))
 
 
@@ -72,5 +75,5 @@ def module_suggestions(bought: DataFrame, k: int = SUGGESTED) -> DataFrame:
 
 def module_suggestions_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Suggestions for every household with a purchase line."""
-    bought = module_days(*lines_and_products(spark, folder))
+    bought = module_days(*lines_and_products(spark, folder, repeats=True))
     return module_suggestions(replace_table(bought, out or output_root(spark), "module_days"))

@@ -9,6 +9,7 @@ import pytest
 
 from basketlens.plans.lines import usable_lines
 from basketlens.plans.repurchases import daily_baskets, price_response
+from basketlens.plans.suggestions import module_days
 from basketlens.sources.schemas import PRODUCTS, PURCHASES, TRIPS
 
 LINES = [(1, 5, 1, None, None, None)] * 3 + [(1, 5, 2, None, None, None), (2, 5, 1, None, None, None)]
@@ -25,7 +26,7 @@ def test_copies_of_lines_go_without_a_hash_table(spark):
     assert "HashAggregate" not in _plan(found)
 
 
-@pytest.mark.parametrize("answer, shuffles", [(price_response, 1), (daily_baskets, 2)])
+@pytest.mark.parametrize("answer, shuffles", [(price_response, 1), (module_days, 1), (daily_baskets, 2)])
 def test_lines_are_dealt_out_by_household_no_more_than_needed(spark, answer, shuffles):
     """Days are found and numbered in two steps, as a household can have many lines."""
     lines = spark.createDataFrame(LINES, PURCHASES).join(spark.createDataFrame([TRIP], TRIPS), "trip_id")
